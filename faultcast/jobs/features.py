@@ -20,6 +20,7 @@ from faultcast.operators.features import (
 )
 from faultcast.operators.labels import downsample_negatives as downsample_op
 from faultcast.operators.labels import drop_after_fault, label_days
+from faultcast.plans.ensemble import category_index, fit_categories
 from faultcast.plans.preparation import label_months
 from faultcast.plans.training import assemble_feature_vector as assemble_op
 from faultcast.plans.training import build_training_features as build_training_features_op
@@ -128,3 +129,14 @@ def failure_trend_by_label(spark: SparkSession, tables_dir: str, metric: str = "
         F.avg(s).alias("mean_slope"),
         F.sum("days").cast("bigint").alias("sum_days"),
     )
+
+
+def model_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model as a category index fitted on window 0; unseen models share the next index."""
+    seen = fit_categories(training_features(spark, tables_dir).where(F.col("window_id") == 0), "model")
+    models = common.valid(spark, tables_dir).select("model").distinct()
+    return models.select(
+        "model",
+        category_index(F.col("model"), seen).alias("model_index"),
+        F.col("model").isin(seen).alias("seen") if seen else F.lit(False).alias("seen"),
+    )

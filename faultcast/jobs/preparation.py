@@ -16,7 +16,8 @@ from faultcast.operators.quality import (
     late_reading_counts as late_reading_counts_op,
     prune_report,
 )
-from faultcast.plans.preparation import label_months, stage_row_counts as stage_row_counts_op
+from faultcast.plans.preparation import label_months, materialize_missing_periods, read_store
+from faultcast.plans.preparation import stage_row_counts as stage_row_counts_op
 from faultcast.sources.telemetry import metric_like_columns, scan_periods, scan_trailing_days
 from faultcast.spec import DISK, SCHEDULE
 
@@ -92,3 +93,15 @@ def positive_only_months(spark: SparkSession, tables_dir: str, months=("202104",
     labelled = label_months(common.telemetry(spark, tables_dir), common.faults(spark, tables_dir), months, DISK)
     out = keep_positives_in(labelled, positive_only)
     return out.select(*DISK.key, DISK.day, F.col("label"), "period")
+
+
+def materialize_missing_months(spark: SparkSession, tables_dir: str, store: str,
+                               months=SCHEDULE.label_months) -> DataFrame:
+    """Store the requested labelled months that ``store`` lacks; report every stored period.
+
+    Months already stored are left exactly as they are; a second run writes nothing.
+    """
+    report = materialize_missing_periods(spark, common.telemetry(spark, tables_dir), common.faults(spark, tables_dir),
+                                         store, months, DISK)
+    counts = read_store(spark, store).groupBy("period").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.withColumn("written", F.col("period").isin(report.written or [""]))

@@ -81,7 +81,8 @@ def materialize_missing_periods(spark: SparkSession, raw: DataFrame, faults: Dat
 
 def read_store(spark: SparkSession, store: str, periods=None) -> DataFrame:
     """Read stored labelled months; the period filter prunes partitions."""
-    df = spark.read.parquet(store)
+    # partition discovery would type yyyyMM as a number; the period is text
+    df = spark.read.parquet(store).withColumn("period", F.col("period").cast("string"))
     if periods is not None:
         df = df.where(F.col("period").isin(sorted(set(periods))))
     return df

@@ -8,7 +8,9 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import getpass
 import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -24,9 +26,6 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "faultcast",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's recommended settings."""
@@ -47,7 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or a directory already set on the
     context).  A local session without one gets a new temporary folder; a
     cluster session without one is an error, because a machine-local folder is
-    not visible to the executors.
+    not visible to the executors.  The local fallback is one folder per machine
+    user, so stored months and models of an input are reused across runs, as
+    they are under a configured checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -62,10 +63,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             return current
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        app_id = sc.applicationId
-        if app_id not in _LOCAL_ROOTS:
-            _LOCAL_ROOTS[app_id] = tempfile.mkdtemp(prefix="faultcast-")
-        root = _LOCAL_ROOTS[app_id]
+        root = os.path.join(tempfile.gettempdir(), f"faultcast-{getpass.getuser()}")
+        os.makedirs(root, exist_ok=True)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
