@@ -69,9 +69,9 @@ def materialize_missing_periods(spark: SparkSession, raw: DataFrame, faults: Dat
     before, after = Observation("labelled_before_drop"), Observation("labelled_kept")
     rows = labelled_rows(raw, faults, missing, spec).observe(before, F.count(F.lit(1)).alias("n"))
     kept = drop_after_fault(rows, spec).select(*labelled_columns(spec)).observe(after, F.count(F.lit(1)).alias("n"))
+    # every task writes its own files into the months it holds; no month is funnelled into one task
     (
-        kept.repartition("period")
-        .write.mode("overwrite")
+        kept.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(store)
