@@ -58,12 +58,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        fallback = os.path.join(tempfile.gettempdir(), f"faultcast-{getpass.getuser()}")
         current = sc.getCheckpointDir()
-        if current:
-            return current
+        if current and not current.startswith(("file:" + fallback, fallback)):
+            return current.rstrip("/")
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-        root = os.path.join(tempfile.gettempdir(), f"faultcast-{getpass.getuser()}")
+        root = fallback
         os.makedirs(root, exist_ok=True)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
