@@ -50,14 +50,20 @@ def new_entities_over_span(valid: DataFrame, registry: DataFrame, start: _dt.dat
     appears in the batch of f* = min over its rows of max(file_day, start), and
     its ``dt_first`` is its earliest day among the rows of that batch, which
     are exactly its rows with max(file_day, start) = f*.  ``min`` of the struct
-    (f*, day) gives both at once, as a partial aggregation.
+    (f*, day) gives both at once.  A hash pre-aggregation to the earliest day
+    per key and file day comes first, so a device with many readings a day
+    reaches the shuffle as one row per file.
     Output: key, dt_first, registered_on.
     """
     lo = start - _dt.timedelta(days=lookback)
     first_batch = F.greatest(F.col(spec.file_day), F.lit(start))
-    firsts = (
+    per_file = (
         valid.where(F.col(spec.file_day).between(F.lit(lo), F.lit(end)))
-        .groupBy(*spec.key)
+        .groupBy(*spec.key, spec.file_day)
+        .agg(F.min(spec.day).alias(spec.day))
+    )
+    firsts = (
+        per_file.groupBy(*spec.key)
         .agg(F.min(F.struct(first_batch.alias("f"), F.col(spec.day).alias("d"))).alias("_m"))
         .select(*spec.key, F.col("_m.d").alias("dt_first"), F.col("_m.f").alias("registered_on"))
     )

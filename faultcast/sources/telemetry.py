@@ -55,16 +55,16 @@ def valid_rows(raw: DataFrame, spec: PanelSpec = DISK) -> DataFrame:
 def latest_reading(df: DataFrame, group_cols: list[str], keep: list[str], order_col: str) -> DataFrame:
     """One row per group: the values of the row with the greatest ``order_col``.
 
-    Written as ``max_by`` over a struct, a hash aggregation with map-side
+    Written as one ``max_by`` per column, a hash aggregation with map-side
     partial aggregation: a device that resends hundreds of readings a day is
-    reduced before the shuffle, so no task receives all of its rows.
+    reduced before the shuffle, so no task receives all of its rows.  Rows
+    that tie on ``order_col`` within a group are copies, so every column is
+    taken from the same reading.
     """
-    packed = F.struct(*[F.col(c) for c in keep])
-    return (
-        df.groupBy(*group_cols)
-        .agg(F.max_by(packed, F.col(order_col)).alias("_latest"))
-        .select(*group_cols, *[F.col(f"_latest.{c}").alias(c) for c in keep])
-    )
+    aggs = [F.max_by(F.col(c), F.col(order_col)).alias(c) for c in keep if c != order_col]
+    if order_col in keep:
+        aggs.append(F.max(F.col(order_col)).alias(order_col))
+    return df.groupBy(*group_cols).agg(*aggs).select(*group_cols, *keep)
 
 
 def clean_readings(valid: DataFrame, spec: PanelSpec = DISK, extra: tuple[str, ...] = ()) -> DataFrame:
