@@ -18,7 +18,7 @@ from faultcast.operators.voting import (
     vote_alerts,
     vote_histogram as vote_histogram_op,
 )
-from faultcast.plans.evaluation import exact_auc, hit_rate, long_scores, rate_thresholds
+from faultcast.plans.evaluation import exact_auc, hit_rate, lead_times, long_scores, rate_thresholds
 from faultcast.plans.evaluation import score_quantiles as score_quantiles_op
 from faultcast.session import input_tag, work_dir
 from faultcast.sources.side_tables import thresholds_of
@@ -105,3 +105,9 @@ def alert_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = first_fault_per_entity(common.faults(spark, tables_dir), DISK)
     return hit_rate(vote_alerts_from_scores(spark, tables_dir), first, _scores(spark, tables_dir),
                     SCHEDULE.score_start, SCHEDULE.score_end, DISK.horizon, DISK)
+
+
+def alert_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How early alerts come: per caught faulty disk, its first alert within 30 days before the fault."""
+    first = first_fault_per_entity(common.faults(spark, tables_dir), DISK)
+    return lead_times(vote_alerts_from_scores(spark, tables_dir), first, DISK.horizon, DISK)
