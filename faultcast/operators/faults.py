@@ -65,3 +65,8 @@ def attach_fault_tags(readings: DataFrame, groups: DataFrame,
 def attach_fault(readings: DataFrame, first_faults: DataFrame, spec: PanelSpec = DISK) -> DataFrame:
     """Left join of readings to the one fault of their key (``fault_time``, null without fault)."""
     return readings.join(first_faults.select(*spec.key, "fault_time"), list(spec.key), "left")
+
+
+def attach_last_seen(readings: DataFrame, last_seen: DataFrame, spec: PanelSpec = DISK) -> DataFrame:
+    """Left join adding ``dt_last``, the last reporting day of faulted devices (null for the others)."""
+    return readings.join(last_seen.select(*spec.key, "dt_last"), list(spec.key), "left")

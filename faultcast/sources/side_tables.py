@@ -55,3 +55,13 @@ def manifest_rows(manifest: DataFrame) -> list[dict]:
 
 def thresholds_of(manifest: DataFrame) -> dict[int, float]:
     return {int(r["model_idx"]): float(r["threshold"]) for r in manifest_rows(manifest)}
+
+
+def read_side_csv(spark, paths, schema: str, date_cols: dict[str, str]) -> DataFrame:
+    """Read a side table delivered as CSV with a header and parse its date columns.
+
+    ``date_cols`` maps column name to layout (for example ``{"fault_time": "yyyy-MM-dd"}``);
+    a value that does not match the layout becomes null instead of failing the job.
+    """
+    df = spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(paths)
+    return df.withColumns({c: parse_day(F.col(c).cast("string"), fmt) for c, fmt in date_cols.items()})
