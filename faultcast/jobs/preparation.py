@@ -19,12 +19,23 @@ from faultcast.operators.quality import (
 from faultcast.plans.preparation import label_months, materialize_missing_periods, read_store
 from faultcast.plans.preparation import stage_row_counts as stage_row_counts_op
 from faultcast.sources.telemetry import metric_like_columns, scan_periods, scan_trailing_days
+from faultcast.session import input_tag, work_dir
+from faultcast.sources.sinks import split_valid_and_quarantine
 from faultcast.spec import DISK, SCHEDULE
 
 
 def validate_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered row with its parsed day and a reason when the day is malformed."""
-    return common.validated(spark, tables_dir)
+    """Every delivered row with its parsed day and a reason when the day is malformed.
+
+    Valid rows are written to the clean table and malformed ones, with their
+    reason, to the quarantine table (both under the input's work folder); the
+    counts are gathered during that one write and printed.  The returned rows
+    are the two tables read back.
+    """
+    out = work_dir(spark, input_tag(tables_dir), "validated")
+    counts = split_valid_and_quarantine(common.validated(spark, tables_dir), f"{out}/clean", f"{out}/quarantine")
+    print(f"valid rows: {counts['valid']}, quarantined rows: {counts['bad']}")
+    return spark.read.parquet(f"{out}/clean").unionByName(spark.read.parquet(f"{out}/quarantine"))
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,10 +87,24 @@ def approx_disks_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_entities_per_day(common.valid(spark, tables_dir), DISK)
 
 
+def labelled_store(spark: SparkSession, tables_dir: str) -> str:
+    """The month store of an input; the suffix changes whenever labelling changes."""
+    return work_dir(spark, input_tag(tables_dir), "labelled-v1")
+
+
 def label_telemetry_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled months March to June: fault attached, 30-day label, post-fault rows dropped."""
-    return label_months(common.telemetry(spark, tables_dir), common.faults(spark, tables_dir),
-                        SCHEDULE.label_months, DISK)
+    """Labelled months March to June: fault attached, 30-day label, post-fault rows dropped.
+
+    Months are stored partitioned by period; only months not stored yet are
+    labelled and written, a stored month is never rewritten, and the row
+    counts before and after dropping post-fault rows are printed.
+    """
+    store = labelled_store(spark, tables_dir)
+    report = materialize_missing_periods(spark, common.telemetry(spark, tables_dir), common.faults(spark, tables_dir),
+                                         store, SCHEDULE.label_months, DISK)
+    print(f"labelled months written: {report.written}; rows before/after post-fault drop: "
+          f"{report.rows_before_drop}/{report.rows_kept}")
+    return read_store(spark, store, SCHEDULE.label_months)
 
 
 def labelled_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultcast.jobs import common
+from faultcast.jobs.models import update_registry
 from faultcast.operators.registry import (
     find_unregistered,
     first_seen,
@@ -38,8 +40,17 @@ def added_over_scoring_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_new_disks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The registry after processing every file day of the scoring span in order."""
-    return registry_after(common.registry(spark, tables_dir), added_over_scoring_span(spark, tables_dir), DISK)
+    """The registry after processing every file day of the scoring span in order.
+
+    New disks are appended to the registry store (one partition per run day;
+    the shipped registry is only read), and the new disks per day with their
+    running total are printed.
+    """
+    registry = update_registry(spark, tables_dir, SCHEDULE.score_start, SCHEDULE.score_end)
+    added = registry.where(F.col("registered_on").isNotNull())
+    report = new_per_day(spark, added, SCHEDULE.score_start, SCHEDULE.score_end).orderBy("run_day")
+    print("new disks per day: " + ", ".join(f"{r.run_day}:{r.new_disks}/{r.total_new}" for r in report.collect()))
+    return registry
 
 
 def new_disks_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
