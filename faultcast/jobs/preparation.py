@@ -12,6 +12,7 @@ from faultcast.operators.labels import class_balance, keep_positives_in
 from faultcast.operators.quality import (
     approx_entities_per_day,
     distinct_rows as distinct_rows_op,
+    fleet_daily_health as fleet_daily_health_op,
     grain_conflicts as grain_conflicts_op,
     late_reading_counts as late_reading_counts_op,
     prune_report,
@@ -130,3 +131,8 @@ def materialize_missing_months(spark: SparkSession, tables_dir: str, store: str,
                                          store, months, DISK)
     counts = read_store(spark, store).groupBy("period").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.withColumn("written", F.col("period").isin(report.written or [""]))
+
+
+def fleet_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet monitoring per day and model: disks reporting, temperature, and disks with reallocated sectors."""
+    return fleet_daily_health_op(common.clean(spark, tables_dir), DISK)

@@ -86,3 +86,21 @@ def approx_entities_per_day(valid: DataFrame, spec: PanelSpec = DISK, rsd: float
         F.approx_count_distinct(key, rsd).cast("bigint").alias("n_disks"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def fleet_daily_health(clean: DataFrame, spec: PanelSpec = DISK, temperature: str = "smart_194raw",
+                       reallocated: str = "smart_5raw") -> DataFrame:
+    """Per day and model: disks reporting, mean and max temperature, and disks with reallocated sectors.
+
+    Negative temperatures are the collector's missing-value sentinel and are
+    left out of the temperature figures.  One aggregation over the daily grain
+    with map-side combine; the output has one row per day and model, so it
+    stays small whatever the fleet size.
+    """
+    t, r = F.when(F.col(temperature) >= 0, F.col(temperature)), F.col(reallocated)
+    return clean.groupBy(spec.day, "model").agg(
+        F.count(F.lit(1)).alias("n_disks"),
+        F.avg(t).alias("mean_temperature"),
+        F.max(t).alias("max_temperature"),
+        F.count_if(r > 0).alias("n_reallocated"),
+    )
