@@ -136,14 +136,16 @@ def build_features(panel: DataFrame, registry: DataFrame, calendar: Column, spec
                    partition_cols: tuple[str, ...] = ()) -> DataFrame:
     """The full feature transform shared by training and scoring.
 
-    ``panel`` holds one row per (partition_cols, key, day).  Raw metrics become
-    logs, then trends are computed within each partition (a training window or
-    a scoring batch), then age and calendar columns are added.  The row count
-    is preserved.  The registry join comes after the window so that it can
-    reuse the window's partitioning on the key when Spark shuffles both sides.
+    ``panel`` holds one row per (partition_cols, key, day).  The registry is
+    joined first, then raw metrics become logs, then trends are computed
+    within each partition (a training window or a scoring batch), then the
+    calendar columns are added.  The row count is preserved.  Joining before
+    the window lets one shuffle on the key serve both: a hash partitioning on
+    the key also clusters (partition_cols, key), so when the registry is too
+    large to broadcast, the window reuses the join's partitioning.
     """
-    feats = add_slopes(log_raw_metrics(panel, spec), spec, partition_cols)
-    feats = attach_age(feats, registry, spec)
+    aged = attach_age(panel, registry, spec)
+    feats = add_slopes(log_raw_metrics(aged, spec), spec, partition_cols)
     return add_calendar_features(feats, calendar, spec)
 
 
