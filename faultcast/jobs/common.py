@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from faultcast.sources.fs import fingerprint
 from faultcast.sources.side_tables import calendar_days, calendar_literal, registry_by_key
 from faultcast.sources.telemetry import clean_readings, read_table, valid_rows, validate
 from faultcast.spec import DISK
@@ -50,3 +51,13 @@ def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SCORES)
+
+
+# Tables whose content the stored months and models depend on.
+MODEL_INPUTS = (TELEMETRY, FAULTS, REGISTRY, HOLIDAYS, MANIFEST)
+
+
+def input_version(spark: SparkSession, tables_dir: str, names=MODEL_INPUTS) -> str:
+    """Digest of the input tables' files, part of every store derived from them."""
+    root = tables_dir.rstrip("/")
+    return fingerprint(spark, [f"{root}/{n}.parquet" for n in names])

@@ -90,7 +90,8 @@ def approx_disks_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def labelled_store(spark: SparkSession, tables_dir: str) -> str:
     """The month store of an input; the suffix changes whenever labelling changes."""
-    return work_dir(spark, input_tag(tables_dir), "labelled-v1")
+    version = common.input_version(spark, tables_dir, (common.TELEMETRY, common.FAULTS))
+    return work_dir(spark, input_tag(tables_dir), f"labelled-v1-{version}")
 
 
 def label_telemetry_months(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ and object stores alike.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -63,3 +65,22 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
     return str(data)
+
+
+def fingerprint(spark: SparkSession, paths) -> str:
+    """A short digest of the sizes and modification times of the files under ``paths``.
+
+    Stores derived from input tables carry it in their folder name, so a
+    changed input is never served from results stored for an older one.
+    """
+    parts = []
+    for p in sorted(paths):
+        fs, hpath = _fs_and_path(spark, p)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:10]
