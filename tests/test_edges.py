@@ -72,6 +72,7 @@ def test_calendar_features_strict_neighbours(spark):
 
 
 def _faults(spark):
+    # made-up fault records in file order, with a null tag
     rows = [("A", 1, "disk_1", "2018-06-20", 3, 1), ("A", 1, "disk_1", "2018-06-15", 1, 2),
             ("A", 1, "disk_1", "2018-06-20", 0, 3), ("B", 1, "disk_1", "2018-06-20", None, 4)]
     return spark.createDataFrame(rows, "manufacturer string, model int, serial_number string, fault_time string, "
@@ -139,6 +140,7 @@ def test_threshold_equality_flags_and_majority(spark):
 
 
 def test_scalar_functions(spark):
+    # made-up rows for the test, including deliberately malformed day text and serials
     df = spark.createDataFrame([("A", 1, "disk_007", "20210507", 0.0), ("A", 1, "disk_x", "2021-05-07", math.e - 1),
                                 ("A", 1, "disk_", "", None), ("A", 1, "x", "20210230", -1.0),
                                 ("A", 1, "disk_9", "2021057", float("nan"))],
@@ -161,6 +163,7 @@ def _raw_rows(spark, rows):
 
 def test_daily_grain_keeps_latest_reading(spark):
     t = dt.datetime
+    # made-up readings: a resend, an exact copy, a malformed day and a NaN value
     raw = _raw_rows(spark, [
         ("A", 1, "d", "20210501", 1.0, t(2021, 5, 1, 1), D(2021, 5, 1)),
         ("A", 1, "d", "20210501", 2.0, t(2021, 5, 1, 5), D(2021, 5, 2)),

@@ -22,6 +22,7 @@ def _write(path, text):
 
 def test_telemetry_csv_reads_by_header_and_rejects_reordered_files(spark):
     d = tempfile.mkdtemp(prefix="csv-", dir=tempfile.gettempdir())
+    # made-up files for the test: one well-formed, one with two columns deliberately swapped
     _write(os.path.join(d, "good.csv"),
            "manufacturer,model,serial_number,dt,smart_5raw,smart_1_normalized\nA,1,disk_1,20210501,3,100\n")
     df = read_telemetry_csv(spark, os.path.join(d, "good.csv"), telemetry_csv_schema(SPEC))
@@ -40,6 +41,7 @@ def test_union_by_name_fills_missing_columns(spark):
 
 def test_side_csv_parses_dates(spark):
     d = tempfile.mkdtemp(prefix="csv-", dir=tempfile.gettempdir())
+    # made-up fault file for the test; the second date is deliberately in another layout
     _write(os.path.join(d, "faults.csv"),
            "manufacturer,model,serial_number,fault_time,tag\nA,1,disk_1,2021-05-07,2\nA,1,disk_2,07/05/2021,1\n")
     df = read_side_csv(spark, os.path.join(d, "faults.csv"),
