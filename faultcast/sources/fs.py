@@ -84,3 +84,21 @@ def fingerprint(spark: SparkSession, paths) -> str:
             st = it.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:10]
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` if ``dst`` does not exist yet; True when moved."""
+    fs, s = _fs_and_path(spark, src)
+    _, d = _fs_and_path(spark, dst)
+    if fs.exists(d):
+        return False
+    parent = d.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    return bool(fs.rename(s, d))
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this package created in the same run (a staging copy that lost a race)."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
