@@ -18,7 +18,7 @@ from faultcast.operators.voting import (
     vote_alerts,
     vote_histogram as vote_histogram_op,
 )
-from faultcast.plans.evaluation import exact_auc, hit_rate, lead_times, long_scores, rate_thresholds
+from faultcast.plans.evaluation import calibration_bins, exact_auc, hit_rate, lead_times, long_scores, rate_thresholds
 from faultcast.plans.evaluation import score_quantiles as score_quantiles_op
 from faultcast.session import input_tag, work_dir
 from faultcast.sources.side_tables import thresholds_of
@@ -111,3 +111,9 @@ def alert_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How early alerts come: per caught faulty disk, its first alert within 30 days before the fault."""
     first = first_fault_per_entity(common.faults(spark, tables_dir), DISK)
     return lead_times(vote_alerts_from_scores(spark, tables_dir), first, DISK.horizon, DISK)
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reliability of stored scores: per model and score decile, the observed rate of the 30-day label."""
+    ids = sorted(_thresholds(spark, tables_dir))
+    return calibration_bins(long_scores(_labelled_scores(spark, tables_dir), ids, DISK, keep=("label",)))

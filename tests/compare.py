@@ -61,6 +61,7 @@ def assert_same(df, con, sql, close=1e-6):
         assert len(g) == len(w)
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, (float, int)):
-                assert abs(a - b) <= close * max(1.0, abs(b)), (g, w)
+                # values are rounded to 6 places, so allow one unit there plus a relative error
+                assert abs(a - b) <= 1.01e-6 + close * abs(b), (g, w)
             else:
                 assert a == b, (g, w)
