@@ -21,7 +21,7 @@ from faultcast.plans.preparation import label_months, materialize_missing_period
 from faultcast.plans.preparation import stage_row_counts as stage_row_counts_op
 from faultcast.sources.telemetry import metric_like_columns, scan_periods, scan_trailing_days
 from faultcast.session import input_tag, work_dir
-from faultcast.sources.sinks import split_valid_and_quarantine
+from faultcast.sources.sinks import read_validated, split_valid_and_quarantine
 from faultcast.spec import DISK, SCHEDULE
 
 
@@ -29,14 +29,14 @@ def validate_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered row with its parsed day and a reason when the day is malformed.
 
     Valid rows are written to the clean table and malformed ones, with their
-    reason, to the quarantine table (both under the input's work folder); the
-    counts are gathered during that one write and printed.  The returned rows
-    are the two tables read back.
+    reason, to the quarantine table (two partitions of one write under the
+    input's work folder); the counts are gathered during that write and
+    printed.  The returned rows are the two tables read back.
     """
-    out = work_dir(spark, input_tag(tables_dir), "validated")
-    counts = split_valid_and_quarantine(common.validated(spark, tables_dir), f"{out}/clean", f"{out}/quarantine")
+    out = work_dir(spark, input_tag(tables_dir), "validated-split")
+    counts = split_valid_and_quarantine(common.validated(spark, tables_dir), out)
     print(f"valid rows: {counts['valid']}, quarantined rows: {counts['bad']}")
-    return spark.read.parquet(f"{out}/clean").unionByName(spark.read.parquet(f"{out}/quarantine"))
+    return read_validated(spark, out)
 
 
 def dedupe_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
