@@ -20,6 +20,7 @@ from faultcast.operators.features import (
 )
 from faultcast.operators.labels import downsample_negatives as downsample_op
 from faultcast.operators.labels import drop_after_fault, label_days
+from faultcast.plans.boundary import drop_tomek_links as drop_tomek_links_op
 from faultcast.plans.ensemble import category_index, fit_categories
 from faultcast.plans.preparation import label_months
 from faultcast.plans.training import assemble_feature_vector as assemble_op
@@ -140,3 +141,11 @@ def model_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         category_index(F.col("model"), seen).alias("model_index"),
         F.col("model").isin(seen).alias("seen") if seen else F.lit(False).alias("seen"),
     )
+
+
+def drop_tomek_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window 0 without the healthy rows that are mutual nearest neighbours of a failing row."""
+    w0 = training_features(spark, tables_dir).where(F.col("window_id") == 0)
+    numeric = [c for c in DISK.model_inputs if c != DISK.category_col]
+    kept = drop_tomek_links_op(spark, w0, numeric, [*DISK.key, DISK.day])
+    return kept.select("window_id", *DISK.key, DISK.day, "label")
