@@ -13,7 +13,6 @@ from faultcast.operators.registry import (
     new_entities_over_span,
     new_per_day,
     registered_after_first_reading,
-    registry_after,
 )
 from faultcast.spec import DISK, SCHEDULE
 
