@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.llm import packing, source_mix, tokens, url_rules
+from faultcast.llm import bit_fingerprints, merkle, packed_tokens, packing, source_mix, tokens, url_rules
 
 URL_RULES = [
     url_rules.UrlRule("allow", "org/"),
@@ -37,3 +37,19 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where does each document's tokens go, when all are packed into as few 4096-token sequences as possible?"""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return packing.packed_documents(docs, tokens.tokenizer_file())
+
+
+def write_packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus as packed token rows, ready for a training loader."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return packed_tokens.packed_rows(docs, tokens.tokenizer_file())
+
+
+def trace_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do fingerprints tell how much of a document an edit changed?  Each document against an edited copy and its successor."""
+    return merkle.edit_report(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are near copies of each other?  Fingerprint and group of every document."""
+    return bit_fingerprints.link_documents(table(spark, tables_dir, "documents").select("doc_id", "text"))

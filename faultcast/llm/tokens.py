@@ -84,10 +84,10 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, *, most: int, end_id: int | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, *, most: int, end_id: int | None, doc_id: str = "doc_id", text: str = "text", dtype: np.dtype = ID) -> DataFrame:
     """Encode every document, end it with ``end_id`` and cut it into pieces of ``most`` ids, the last maybe shorter.
 
-    Returns doc_id, piece (from 0), start (ids of the document before it), length and ids (binary, ``ID``).
+    Returns doc_id, piece (from 0), start (ids of the document before it), length and ids (binary, numbers of ``dtype``).
     A null or empty text is its end id alone, or no piece when there is none.
     """
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), as_bytes(f"`{text}`").alias("text"))
@@ -96,12 +96,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, *, most: int, end_id: int | No
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        step = most * ID.itemsize
+        width = dtype.itemsize
+        step = most * width
         for batch in slices(batches, "text"):
             rows = []
             for key, ids in zip(pc.cast(batch.column("doc_id"), pa.int64()).to_pylist(), encoder.encode(batch.column("text").to_pylist())):
                 ids += end
-                rows += [(key, n, at // ID.itemsize, len(cut) // ID.itemsize, cut) for n, at in enumerate(range(0, len(ids), step)) for cut in [ids[at : at + step]]]
+                if dtype != ID:
+                    ids = np.frombuffer(ids, ID).astype(dtype).tobytes()
+                rows += [(key, n, at // width, len(cut) // width, cut) for n, at in enumerate(range(0, len(ids), step)) for cut in [ids[at : at + step]]]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
