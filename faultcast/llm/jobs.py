@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.llm import bit_fingerprints, merkle, packed_tokens, packing, source_mix, tokens, url_rules
+from faultcast.llm import bit_fingerprints, line_quality, merkle, packed_tokens, packing, source_mix, subword_lattice, tokens, url_rules, weak_toxicity
+from faultcast.llm.texts import fold
 
 URL_RULES = [
     url_rules.UrlRule("allow", "org/"),
@@ -15,6 +16,9 @@ URL_RULES = [
     url_rules.UrlRule("block", "com/de/"),
 ]
 
+#: Scores from here on count as label 1.
+SURE = 0.7
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -53,3 +57,29 @@ def trace_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other?  Fingerprint and group of every document."""
     return bit_fingerprints.link_documents(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    """doc_id, whether its label was held out, score, and 1 where the score reaches the threshold."""
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= SURE).cast("int").alias("predicted"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good is each document's text?  Learned from three quarters of the quality labels."""
+    docs, held_out = table(spark, tables_dir, "documents").select("doc_id", "text"), fold("doc_id", 4) == 2
+    model = line_quality.quality_model(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return judged(line_quality.scored_texts(docs, model), held_out)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document toxic?  Learned from two thirds of the toxicity labels."""
+    docs, held_out = table(spark, tables_dir, "documents").select("doc_id", "text"), fold("doc_id", 3) == 1
+    model = weak_toxicity.toxicity_model(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return judged(line_quality.scored_texts(docs, model), held_out)
+
+
+def score_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each text under a language model of the corpus?  Learned from six sevenths of the documents."""
+    docs, held_out = table(spark, tables_dir, "documents").select("doc_id", "text"), fold("doc_id", 7) == 2
+    scores = subword_lattice.text_probabilities(docs, ~held_out, tokens.tokenizer_file("piece_bpe_32k.model"))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,3 +57,26 @@ def stored(df: DataFrame, folder: str, name: str, partitions: int | None = None)
     """Write a table to shared storage and read it back, which cuts its lineage and outlives lost executors."""
     (df.coalesce(partitions) if partitions else df).write.mode("error").parquet(f"{folder}/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, longest: int = 1 << 20) -> DataFrame:
+    """(text, label) of up to ``most`` labelled documents, chosen by a hash of their ids, to fit a model on.
+
+    Labels other than 0 and 1 and texts over ``longest`` bytes are not learned from.  Both bounds keep what
+    a model is fitted on small however large the corpus is; they never touch what is scored.
+    """
+    chosen = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    chosen = chosen.distinct().orderBy(F.xxhash64("_id", F.lit(11)), "_id", "label").limit(most)
+    rows = docs.select("doc_id", as_bytes("text").alias("text")).where(F.length("text") <= longest)
+    return rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
+
+
+def calibrated(raw: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that turns a raw score into the chance of label 1 (damped Newton)."""
+    x = np.column_stack([raw, np.ones(len(raw))])
+    w = np.zeros(2)
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        w -= np.clip(np.linalg.solve(hessian, x.T @ (p - label) + 1e-3 * w), -2, 2)
+    return float(w[0]), float(w[1])
