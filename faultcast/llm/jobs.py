@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.llm import bit_fingerprints, line_quality, merkle, packed_tokens, packing, source_mix, subword_lattice, tokens, url_rules, weak_toxicity
+from faultcast.llm import bit_fingerprints, line_quality, merkle, packed_tokens, packing, source_mix, subword_lattice, tokens, url_rules, vector_search, weak_toxicity
 from faultcast.llm.texts import fold
 
 URL_RULES = [
@@ -83,3 +83,9 @@ def score_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = table(spark, tables_dir, "documents").select("doc_id", "text"), fold("doc_id", 7) == 2
     scores = subword_lattice.text_probabilities(docs, ~held_out, tokens.tokenizer_file("piece_bpe_32k.model"))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all others."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest(vectors.where("vec_id % 50 = 0"), vectors)
