@@ -90,8 +90,8 @@ def sort_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = label_months(common.telemetry(spark, tables_dir), common.faults(spark, tables_dir),
-                            SCHEDULE.label_months, DISK)
+    months = sorted({month for window in SCHEDULE.windows for month in window})
+    labelled = label_months(common.telemetry(spark, tables_dir), common.faults(spark, tables_dir), months, DISK)
     return build_training_features_op(spark, labelled, common.registry(spark, tables_dir),
                                       common.calendar(spark, tables_dir), SCHEDULE.windows, DISK)
 

@@ -19,8 +19,8 @@ from faultcast.operators.quality import (
 )
 from faultcast.plans.preparation import label_months, materialize_missing_periods, read_store
 from faultcast.plans.preparation import stage_row_counts as stage_row_counts_op
-from faultcast.sources.telemetry import metric_like_columns, scan_periods, scan_trailing_days
-from faultcast.session import input_tag, work_dir
+from faultcast.sources.telemetry import delivered_in, metric_like_columns, scan_periods, scan_trailing_days, valid_rows
+from faultcast.session import input_tag, run_dir, work_dir
 from faultcast.sources.sinks import read_validated, split_valid_and_quarantine
 from faultcast.spec import DISK, SCHEDULE
 
@@ -33,7 +33,7 @@ def validate_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     input's work folder); the counts are gathered during that write and
     printed.  The returned rows are the two tables read back.
     """
-    out = work_dir(spark, input_tag(tables_dir), "validated-split")
+    out = run_dir(spark, input_tag(tables_dir), "validated-split")
     counts = split_valid_and_quarantine(common.validated(spark, tables_dir), out)
     print(f"valid rows: {counts['valid']}, quarantined rows: {counts['bad']}")
     return read_validated(spark, out)
@@ -57,7 +57,7 @@ def grain_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_months(spark: SparkSession, tables_dir: str, months=("202105", "202106")) -> DataFrame:
     """Valid rows of the requested months, repeats kept."""
-    rows = scan_periods(common.valid(spark, tables_dir), months, DISK)
+    rows = scan_periods(valid_rows(delivered_in(common.telemetry(spark, tables_dir), months), DISK), months, DISK)
     return rows.select(*DISK.key, DISK.day, DISK.order_col, "period")
 
 

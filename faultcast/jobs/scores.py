@@ -20,7 +20,7 @@ from faultcast.operators.voting import (
 )
 from faultcast.plans.evaluation import calibration_bins, exact_auc, hit_rate, lead_times, long_scores, rate_thresholds
 from faultcast.plans.evaluation import score_quantiles as score_quantiles_op
-from faultcast.session import input_tag, work_dir
+from faultcast.session import input_tag, run_dir
 from faultcast.sources.side_tables import thresholds_of
 from faultcast.sources.sinks import read_alert_file, write_alert_file as write_alert_file_op
 from faultcast.spec import DISK, SCHEDULE
@@ -71,7 +71,7 @@ def count_alerted_disks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_alert_file(spark: SparkSession, tables_dir: str, compression: str | None = None) -> DataFrame:
     """Write the voted alerts as a headerless CSV file set and read it back."""
-    out = work_dir(spark, input_tag(tables_dir), "alert_file")
+    out = run_dir(spark, input_tag(tables_dir), "alert_file")
     write_alert_file_op(vote_alerts_from_scores(spark, tables_dir), out, DISK, compression=compression)
     return read_alert_file(spark, out)
 

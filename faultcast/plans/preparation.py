@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from faultcast.operators.faults import attach_fault, first_fault_per_entity
 from faultcast.operators.labels import drop_after_fault, label_days
 from faultcast.sources import fs
-from faultcast.sources.telemetry import clean_readings, scan_periods, valid_rows
+from faultcast.sources.telemetry import clean_readings, delivered_in, scan_periods, valid_rows
 from faultcast.spec import DISK, PanelSpec
 
 
 def labelled_rows(raw: DataFrame, faults: DataFrame, periods, spec: PanelSpec = DISK) -> DataFrame:
     """All clean readings of the periods, labelled, post-fault rows included."""
-    valid = scan_periods(valid_rows(raw, spec), periods, spec)
+    valid = scan_periods(valid_rows(delivered_in(raw, periods, spec), spec), periods, spec)
     clean = clean_readings(valid, spec)
     labelled = label_days(attach_fault(clean, first_fault_per_entity(faults, spec), spec), spec)
     return labelled.withColumn("period", F.date_format(F.col(spec.day), "yyyyMM"))

@@ -12,6 +12,7 @@ import getpass
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -75,6 +76,11 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "faultcast", *parts])
 
 
+def run_dir(spark: SparkSession, *parts: str) -> str:
+    """A new folder of this call alone, for results that are read later: no other run overwrites them."""
+    return work_dir(spark, *parts, uuid.uuid4().hex)
+
+
 def input_tag(path: str) -> str:
     """Short stable name for an input folder, so stores of different inputs never mix."""
     base = path.rstrip("/").rsplit("/", 1)[-1] or "root"

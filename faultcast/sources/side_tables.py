@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from faultcast.functions.columns import parse_day
 from faultcast.spec import DISK, PanelSpec
 
-# Calendars and manifests are configuration, not data: they are read into the
-# plan as literals, and a table larger than this is refused rather than
-# silently pulled through the driver.
-MAX_CALENDAR_DAYS = 100_000
-MAX_MANIFEST_ROWS = 10_000
-
 
 def parsed_faults(faults: DataFrame, spec: PanelSpec = DISK) -> DataFrame:
     """Fault records with ``fault_time`` parsed as a date; rows whose day does not parse are dropped."""
@@ -31,10 +25,8 @@ def registry_by_key(registry: DataFrame, spec: PanelSpec = DISK) -> DataFrame:
 
 
 def calendar_days(holidays: DataFrame, day_col: str = "day") -> list[_dt.date]:
-    """The holiday days, sorted; refuses a calendar larger than ``MAX_CALENDAR_DAYS``."""
-    rows = holidays.select(day_col).where(F.col(day_col).isNotNull()).distinct().limit(MAX_CALENDAR_DAYS + 1).collect()
-    if len(rows) > MAX_CALENDAR_DAYS:
-        raise ValueError("holiday calendar too large to inline; join it instead")
+    """The holiday days, sorted: configuration with one row per day, so its size doesn't follow the telemetry."""
+    rows = holidays.select(day_col).where(F.col(day_col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
@@ -47,10 +39,7 @@ def calendar_literal(days: list[_dt.date]) -> Column:
 
 def manifest_rows(manifest: DataFrame) -> list[dict]:
     """The model manifest as a list of dicts ordered by ``model_idx``."""
-    rows = manifest.orderBy("model_idx").limit(MAX_MANIFEST_ROWS + 1).collect()
-    if len(rows) > MAX_MANIFEST_ROWS:
-        raise ValueError("manifest too large")
-    return [r.asDict() for r in rows]
+    return [r.asDict() for r in manifest.orderBy("model_idx").collect()]
 
 
 def thresholds_of(manifest: DataFrame) -> dict[int, float]:

@@ -78,12 +78,24 @@ def clean_readings(valid: DataFrame, spec: PanelSpec = DISK, extra: tuple[str, .
     return latest_reading(valid, [*spec.key, spec.day], keep, spec.order_col)
 
 
+def delivered_between(raw: DataFrame, first: _dt.date, last: _dt.date, spec: PanelSpec = DISK) -> DataFrame:
+    """Delivered rows whose day text lies between two days, which the scan can check before anything is parsed.
+
+    ``yyyyMMdd`` text sorts like its days, so no valid row of the span is lost.
+    """
+    text = F.col(spec.raw_day)
+    return raw.where((text >= f"{first:%Y%m%d}") & (text <= f"{last:%Y%m%d}"))
+
+
+def delivered_in(raw: DataFrame, periods, spec: PanelSpec = DISK) -> DataFrame:
+    """Delivered rows from the first to the last of the given ``yyyyMM`` months."""
+    return raw.where((F.col(spec.raw_day) >= f"{min(periods)}01") & (F.col(spec.raw_day) <= f"{max(periods)}31")) if periods else raw.limit(0)
+
+
 def scan_periods(valid: DataFrame, periods, spec: PanelSpec = DISK) -> DataFrame:
     """Valid rows whose day falls in the given ``yyyyMM`` months, with a ``period`` column.
 
-    The filter is written on the day itself as a range per month, so it reaches
-    the scan as a pushed predicate (and prunes partitions of a table stored by
-    day or period).
+    Give it rows of :func:`delivered_in`, whose filter reaches the files.
     """
     cond = None
     for p in sorted(set(periods)):

@@ -17,7 +17,7 @@ def test_slopes_use_one_window_and_no_python(spark):
     assert len(windows) == 1, plan
 
 
-def test_period_scan_pushes_day_filter(spark):
+def test_trailing_scan_pushes_file_day(spark):
     df = preparation.trailing_window_rows(spark, data_dir("sf0.001"))
     plan = plan_text(df)
     assert "PushedFilters" in plan and "file_day" in plan.split("PushedFilters")[1][:400]
@@ -26,3 +26,9 @@ def test_period_scan_pushes_day_filter(spark):
 def test_training_features_need_no_python(spark):
     plan = plan_text(features.build_training_features(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_monthly_scans_push_a_range_of_day_text(spark):
+    for job in (preparation.scan_months, features.build_training_features):
+        pushed = [part[:300] for part in plan_text(job(spark, data_dir("sf0.001"))).split("PushedFilters")[1:]]
+        assert any("GreaterThanOrEqual(dt,202104" in p or "GreaterThanOrEqual(dt,202105" in p for p in pushed), pushed
