@@ -116,7 +116,7 @@ class QualityModel:
 
     def expand(self, features: np.ndarray) -> np.ndarray:
         """A piecewise-constant code of every feature: 1 for each knot it exceeds, so any shape can be weighed."""
-        return np.hstack([np.ones((len(features), 1), np.float32), *((features[:, [i]] > self.knots[i]).astype(np.float32) for i in range(features.shape[1]))])
+        return np.hstack([np.ones((len(features), 1), np.float32), *((features[:, [i]] > self.knots[i]).astype(np.float32) for i in range(len(self.knots)))])
 
     def good_lines(self, lines: Lines) -> np.ndarray:
         return chain_marginals(self.expand(with_neighbours(lines)) @ self.weights.astype(np.float32), self.change, lines.starts)[0]

@@ -15,6 +15,7 @@ from itertools import islice
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -112,7 +113,7 @@ def words_taken(plays: str = "plays") -> Column:
     return F.aggregate(plays, F.lit(0).cast("long"), lambda total, x: total + x["n_words"])
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def leading_words(text: pd.Series, n: pd.Series) -> pd.Series:
     """The text up to the end of its n-th word, white space as it was; null stays null."""
     return pd.Series([None if t is None else t[: next(islice(WORD.finditer(t), int(k) - 1, None)).end()] for t, k in zip(text, n)], dtype=object)
