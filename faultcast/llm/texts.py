@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faultcast.session import work_dir
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def words(text: bytes | None) -> list[bytes]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from faultcast.llm.texts import as_bytes, slices
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 600_000
 ID = np.dtype("<u4")
 
 

@@ -26,7 +26,7 @@ MOST_VOTERS = 300
 LEAST_RATIO = 25.0
 BEGINNINGS = (3, 4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def patterns_of(word: str) -> list[str]:
