@@ -49,20 +49,26 @@ class WordEncoder:
         level = ByteLevel(add_prefix_space=False, use_regex=False)
         self.as_bytes = str.maketrans({chr(c): level.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)})
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+
+    def _merged(self, part: str) -> bytes:
+        tokens = self.merges.tokenize(part if part.isascii() else part.translate(self.as_bytes))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
 
     def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
+        """Ids of a part, which are those of the same letters as a word of their own: one memory serves both."""
+        key = part.encode()
+        ids = self.known.get(key)
         if ids is None:
-            tokens = self.merges.tokenize(part if part.isascii() else part.translate(self.as_bytes))
-            ids = self.parts[part] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            ids = self.known[key] = self._merged(part)
         return ids
 
     def _word(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
+        if word.isalpha():  # ASCII letters alone
+            return self._merged(text.lower())
         if self.PLAIN.fullmatch(text):
             text = text.lower()
-            return self._part(text) if text.isalpha() else b"".join(map(self._part, self.PART.findall(text)))
+            return self._merged(text) if text.isalpha() else b"".join(map(self._part, self.PART.findall(text)))
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -71,8 +77,8 @@ class WordEncoder:
         for text in texts:
             # case makes no difference, but for the special tokens' own names
             found = (text if b"<|" in text else text.lower()).split() if text else []
-            if len(self.known) + len(self.parts) > CACHED_WORDS:
-                self.known, self.parts = {}, {}
+            if len(self.known) > CACHED_WORDS:
+                self.known = {}
             for word in set(found).difference(self.known):
                 self.known[word] = self._word(word)
             yield b"".join(map(self.known.__getitem__, found))
