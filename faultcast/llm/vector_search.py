@@ -1,9 +1,13 @@
 """Approximate nearest neighbours by cosine, over balanced posting lists.
 
 Centroids of a bounded sample divide the vectors into lists.  A vector near a boundary goes into several lists,
-so a search that misses one list still meets it in another.  Which lists are near is found by a search over a
-graph of the centroids, which every worker holds in memory; only lists not much farther than the nearest are
-read.  Long lists are cut into parts of bounded size, so a crowded region is shared out between tasks.
+so a search that misses one list still meets it in another.  Where a vector belongs is found by a search over a
+graph of the centroids, which every worker holds in memory.  Long lists are cut into parts of bounded size, so a
+crowded region is shared out between tasks.
+
+How many lists a query must read depends on how the vectors lie, and grows with the table.  So it is measured: some
+queries are answered against all vectors, and every query reads as many lists as those needed for ``RECALL``, but
+no fewer than ``LEAST_SEARCHED``.
 
 Equal vectors are stored once with their smallest ids, which are the only ones that can be among the nearest.
 """
@@ -25,9 +29,11 @@ LIST_VECTORS = 200
 MOST_LISTS = 4_096
 COPIES = 4
 STORE_RATIO = 1.15
-SEARCH_RATIO = 1.6
-MOST_SEARCHED = 48
+LEAST_SEARCHED = 48
+RECALL = 0.98
+TRIED_QUERIES = 256
 PART_VECTORS = 20_000
+BLOCK_VECTORS = 2_000
 SEED = 5
 
 
@@ -77,6 +83,10 @@ class CentroidGraph:
         near = (far <= ratio * np.maximum(far[:, :1], 1e-6)) & (far < 2.4)
         return [f[k] for f, k in zip(found, near)]
 
+    def ranked(self, vectors: np.ndarray) -> np.ndarray:
+        """All lists for each vector, the nearest first, by comparing it with every centroid."""
+        return np.argsort(-(vectors @ self.centroids.T), axis=1, kind="stable")
+
 
 def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """(vec_id, v) of the vectors that have a direction: not null or zero, all components finite."""
@@ -85,6 +95,55 @@ def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     return vectors.select(F.col(f"`{vec_id}`").cast("long").alias("vec_id"), v.alias("v")).where(fine & F.exists("v", lambda x: x != 0) & F.col("vec_id").isNotNull())
 
 
+def _best(sent: DataFrame, held: DataFrame, k: int) -> DataFrame:
+    """(query, vec_id, score, n): the ``k`` + 1 nearest of the vectors held where a query was sent, itself included."""
+
+    def met(asked: pa.Table, held: pa.Table) -> pa.Table:
+        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        if len(asked) and len(held):
+            own = np.array(held.column("v").to_pylist(), float)
+            own_norm, ids, names = np.linalg.norm(own, axis=1), held.column("ids").to_pylist(), asked.column("query").to_numpy()
+            first = np.array([i[0] for i in ids])
+            for i in range(0, len(asked), 256):
+                q = np.array(asked.column("v").slice(i, 256).to_pylist(), float)
+                score = (q @ own.T) / (np.linalg.norm(q, axis=1)[:, None] * own_norm)
+                for row, name in zip(score, names[i : i + 256]):
+                    best = np.lexsort((first, -row))[: k + 1] if len(row) <= 4 * k else (c := np.flatnonzero(row >= np.partition(row, -k - 1)[-k - 1]))[np.lexsort((first[c], -row[c]))][: k + 1]
+                    out += [(name, vec, row[j]) for j in best for vec in ids[j]]
+        q, v, s = zip(*out) if out else ((), (), ())
+        return pa.table({"query": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()), "score": pa.array(s, pa.float64())})
+
+    found = sent.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInArrow(met, "query long, vec_id long, score double")
+    # a vector may have been met in several lists; its score is the same but for the last bit
+    found = found.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+
+
+def _best_of_all(asked: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Like ``_best``, against all points: every block of queries meets every block of points."""
+    blocks, parts = (max(1, -(-df.count() // BLOCK_VECTORS)) for df in (asked, points))
+    place = lambda n: F.pmod(F.xxhash64("v"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    sent = asked.select("query", "v", place(blocks).alias("list"), every(parts).alias("part"))
+    return _best(sent, points.select("ids", "v", place(parts).alias("part"), every(blocks).alias("list")), k)
+
+
+def _lists_needed(graph: CentroidGraph, wanted: DataFrame, points: DataFrame, placed: DataFrame, k: int) -> int:
+    """How many lists a query must read so that ``RECALL`` of the true neighbours of some queries are met."""
+    tried = wanted.orderBy(F.xxhash64("v", F.lit(SEED)), "query").limit(TRIED_QUERIES).toArrow()
+    if not len(tried):
+        return 1
+    asked = wanted.sparkSession.createDataFrame(tried, wanted.schema)
+    true = _best_of_all(asked, points, k).where("vec_id <> query").select("query", "vec_id")
+    at = placed.select(F.explode("ids").alias("vec_id"), "list").join(F.broadcast(true), "vec_id")
+    order = graph.ranked(unit(np.array(tried.column("v").to_pylist(), float)).astype(np.float32))
+    rank = dict(zip(tried.column("query").to_pylist(), np.argsort(order, axis=1)))
+    met = at.groupBy("query", "vec_id").agg(F.collect_list("list").alias("lists")).collect()
+    needed = np.sort([rank[r.query][r.lists].min() + 1 for r in met])
+    return int(needed[int(np.ceil(RECALL * len(needed))) - 1]) if len(needed) else 1
+
+
 def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, *, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors of each query by cosine: query_id, rank (from 1), vec_id, score.
 
@@ -104,44 +163,25 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, *, vec_id: str =
     n = points.count()
     graph = CentroidGraph(unit(sample).astype(np.float32), int(min(MOST_LISTS, max(1, n // LIST_VECTORS), len(sample))))
 
-    def listed(most: int, ratio: float):
+    def listed(near):
         @F.pandas_udf("array<int>")
         def lists(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in batches:
                 found = []
                 for i in range(0, len(batch), 512):
-                    found += graph.search(unit(np.array(batch[i : i + 512].tolist(), float)).astype(np.float32), most, ratio)
+                    found += near(unit(np.array(batch[i : i + 512].tolist(), float)).astype(np.float32))
                 yield pd.Series([f.tolist() for f in found])
 
         return F.explode(lists("v")).alias("list")
 
-    placed = stored(points.select("ids", "v", listed(COPIES, STORE_RATIO)), folder, "lists")
+    placed = stored(points.select("ids", "v", listed(lambda v: graph.search(v, COPIES, STORE_RATIO))), folder, "lists")
     parts = placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).cast("int").alias("parts"))
     held = placed.join(F.broadcast(parts), "list").withColumn("part", F.pmod(F.xxhash64("v"), F.col("parts")).cast("int")).drop("parts")
+    most = max(LEAST_SEARCHED, _lists_needed(graph, wanted, points, placed, k))
     # a query goes to every part of its lists; many queries of one list are answered in blocks
-    sent = wanted.select("query", "v", listed(MOST_SEARCHED, SEARCH_RATIO)).join(F.broadcast(parts), "list")
+    sent = wanted.select("query", "v", listed(lambda v: [*graph.ranked(v)[:, :most]])).join(F.broadcast(parts), "list")
     sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-
-    def met(asked: pa.Table, held: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        if len(asked) and len(held):
-            own = np.array(held.column("v").to_pylist(), float)
-            own_norm, ids, names = np.linalg.norm(own, axis=1), held.column("ids").to_pylist(), asked.column("query").to_numpy()
-            first = np.array([i[0] for i in ids])
-            for i in range(0, len(asked), 256):
-                q = np.array(asked.column("v").slice(i, 256).to_pylist(), float)
-                score = (q @ own.T) / (np.linalg.norm(q, axis=1)[:, None] * own_norm)
-                for row, name in zip(score, names[i : i + 256]):
-                    best = np.lexsort((first, -row))[: k + 1] if len(row) <= 4 * k else (c := np.flatnonzero(row >= np.partition(row, -k - 1)[-k - 1]))[np.lexsort((first[c], -row[c]))][: k + 1]
-                    out += [(name, vec, row[j]) for j in best for vec in ids[j]]
-        q, v, s = zip(*out) if out else ((), (), ())
-        return pa.table({"query": pa.array(q, pa.int64()), "vec_id": pa.array(v, pa.int64()), "score": pa.array(s, pa.float64())})
-
-    found = sent.groupBy("list", "part").cogroup(held.groupBy("list", "part")).applyInArrow(met, "query long, vec_id long, score double")
-    # a vector may have been met in several lists; its score is the same but for the last bit
-    found = found.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+    found = _best(sent, held, k)
     # every query with the same vector gets the same neighbours, less itself
     same = asked.join(wanted, "v").select("query_id", "query")
     own = Window.partitionBy("query_id").orderBy("n")

@@ -184,6 +184,19 @@ def test_vector_search_recall(spark):
     assert np.mean([len(set(got[q]) & set(want[q])) / 5 for q in want]) >= 0.9
 
 
+def test_vector_search_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 20)  # 600 lists, as many as 120,000 vectors have
+    v = np.random.default_rng(6).normal(size=(12_000, 64))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors.where("vec_id % 50 = 0"), vectors).collect()
+    like = v[::50] @ v.T
+    like[np.arange(240), np.arange(0, 12_000, 50)] = -9
+    want = {(50 * q, int(i)) for q, row in enumerate(like) for i in np.argsort(-row)[:5]}
+    recall = len(want & {(r.query_id, r.vec_id) for r in found}) / len(want)
+    assert recall >= 0.9, recall
+
+
 @pytest.mark.parametrize("job, label, least", [(jobs.score_quality, "quality", 0.95), (jobs.score_toxicity, "toxic", 0.93)])
 def test_held_out_accuracy(spark, job, label, least):
     folder = data_dir("sf0.1")
