@@ -181,7 +181,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, *, vec_id: str =
     # a query goes to every part of its lists; many queries of one list are answered in blocks
     sent = wanted.select("query", "v", listed(lambda v: [*graph.ranked(v)[:, :most]])).join(F.broadcast(parts), "list")
     sent = sent.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = _best(sent, held, k)
+    found = stored(_best(sent, held, k), folder, "found")
+    # the lists near a query may hold too few vectors: such queries are answered against all of them
+    full = found.groupBy("query").count().where(F.col("count") > k).select("query")
+    short = stored(wanted.join(full, "query", "left_anti"), folder, "short")
+    if not short.isEmpty():
+        found = found.join(full, "query", "left_semi").unionByName(_best_of_all(short, points, k))
     # every query with the same vector gets the same neighbours, less itself
     same = asked.join(wanted, "v").select("query_id", "query")
     own = Window.partitionBy("query_id").orderBy("n")

@@ -197,6 +197,20 @@ def test_vector_search_recall_with_many_lists(spark, monkeypatch):
     assert recall >= 0.9, recall
 
 
+def test_vector_search_fills_short_answers(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "LIST_VECTORS", 30)
+    for name, least in (("LEAST_SEARCHED", 1), ("RECALL", 0.1)):  # so few lists are read that some answers come out short
+        monkeypatch.setattr(vector_search, name, least, raising=False)
+    rng = np.random.default_rng(7)
+    # made up: ten large groups and, apart from them, forty groups of three
+    groups = np.repeat(rng.normal(size=(50, 32)), [288] * 10 + [3] * 40, axis=0)
+    rows = [(i, x.tolist()) for i, x in enumerate(groups + 0.02 * rng.normal(size=groups.shape))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors.where("vec_id >= 2880 OR vec_id % 50 = 0"), vectors)
+    counts = {r.query_id: r["count"] for r in found.groupBy("query_id").count().collect()}
+    assert counts == {q: 5 for q in [*range(0, 2880, 50), *range(2880, 3000)]}
+
+
 @pytest.mark.parametrize("job, label, least", [(jobs.score_quality, "quality", 0.95), (jobs.score_toxicity, "toxic", 0.93)])
 def test_held_out_accuracy(spark, job, label, least):
     folder = data_dir("sf0.1")
