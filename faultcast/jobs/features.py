@@ -144,8 +144,8 @@ def model_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_tomek_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window 0 without the healthy rows that are mutual nearest neighbours of a failing row."""
-    w0 = training_features(spark, tables_dir).where(F.col("window_id") == 0)
+    """Every training window without the healthy rows that are mutual nearest neighbours of a failing row in it."""
+    rows = training_features(spark, tables_dir)
     numeric = [c for c in DISK.model_inputs if c != DISK.category_col]
-    kept = drop_tomek_links_op(spark, w0, numeric, [*DISK.key, DISK.day])
+    kept = drop_tomek_links_op(spark, rows, numeric, [*DISK.key, DISK.day], within=["window_id"])
     return kept.select("window_id", *DISK.key, DISK.day, "label")

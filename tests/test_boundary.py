@@ -1,8 +1,11 @@
 """Tomek links against a brute-force nearest-neighbour search on small made-up rows."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from faultcast.jobs import features
 from faultcast.plans.boundary import ROW_ID, drop_tomek_links, tomek_links
+from tests.conftest import data_dir
 
 
 def brute_force_links(ids, labels, x):
@@ -38,3 +41,21 @@ def test_links_match_brute_force(spark):
     kept = drop_tomek_links(spark, df, ["a", "b", "c"], ["serial_number"])
     assert kept.count() == n - len({h for h, _ in want})
     assert ROW_ID not in kept.columns
+
+
+def test_groups_are_searched_by_themselves(spark):
+    rng = np.random.default_rng(4)
+    rows = [(w, i, int(rng.random() < 0.1), float(a * (1 + 9 * w)), float(b)) for w in (0, 1) for i, (a, b) in enumerate(rng.normal(size=(200, 2)))]
+    df = spark.createDataFrame(rows, "window_id int, serial_number int, label int, a double, b double")
+    kept = drop_tomek_links(spark, df, ["a", "b"], ["serial_number"], 50, within=["window_id"])
+    alone = [drop_tomek_links(spark, df.where(F.col("window_id") == w), ["a", "b"], ["serial_number"]) for w in (0, 1)]
+    want = {tuple(r) for part in alone for r in part.select("window_id", "serial_number").collect()}
+    assert {tuple(r) for r in kept.select("window_id", "serial_number").collect()} == want and len(want) < 400
+
+
+def test_job_keeps_every_training_window(spark):
+    rows = features.training_features(spark, data_dir("sf0.01"))
+    failing = {r.window_id: r.n for r in rows.groupBy("window_id").agg(F.count_if(F.col("label") == 1).alias("n")).collect()}
+    kept = features.drop_tomek_links(spark, data_dir("sf0.01"))
+    assert {r.window_id: r.n for r in kept.groupBy("window_id").agg(F.count_if(F.col("label") == 1).alias("n")).collect()} == failing
+    assert len(failing) == 2 and all(failing.values())
