@@ -5,7 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultcast.llm import bit_fingerprints, line_quality, merkle, packed_tokens, packing, source_mix, subword_lattice, tokens, url_rules, vector_search, weak_toxicity
+from faultcast.llm import (
+    bit_fingerprints,
+    line_quality,
+    merkle,
+    norm_buckets,
+    packed_tokens,
+    packing,
+    pivot_search,
+    source_mix,
+    subword_lattice,
+    tokens,
+    url_rules,
+    vector_search,
+    weak_toxicity,
+    whitening,
+)
 from faultcast.llm.texts import fold
 
 URL_RULES = [
@@ -89,3 +104,21 @@ def search_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all others."""
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return vector_search.nearest(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ten documents answer each benchmark item best, by the terms they share?"""
+    items, docs = table(spark, tables_dir, "benchmark"), table(spark, tables_dir, "documents")
+    return norm_buckets.ranked_documents(items.select("item_id", "text"), docs.select("doc_id", "text"))
+
+
+def whiten_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding in 32 uncorrelated components of variance 1, on a grid of 1/64."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.whitened(vectors, scale=64, offset=1_000_000)
+
+
+def find_largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth one, exactly, on a grid of 1/256."""
+    vectors = table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return pivot_search.best_products(vectors.where("vec_id % 50 = 0"), vectors, scale=256)
