@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultcast.functions.columns import parse_day
 from faultcast.sources.side_tables import parsed_faults
 from faultcast.spec import DISK, PanelSpec
 
@@ -25,6 +28,11 @@ def first_fault_per_entity(faults: DataFrame, spec: PanelSpec = DISK, order_col:
     )
 
 
+def faults_known_before(faults: DataFrame, day: _dt.date, spec: PanelSpec = DISK) -> DataFrame:
+    """The fault records of days before ``day``: what labels could be made from on that day."""
+    return faults.where(parse_day(F.col("fault_time").cast("string"), spec.fault_day_format) < F.lit(day))
+
+
 def earliest_fault_per_entity(faults: DataFrame, spec: PanelSpec = DISK, order_col: str = "src_order") -> DataFrame:
     """One fault per key: the earliest fault day, ties broken by ``order_col``; plus the record count."""
     f = parsed_faults(faults, spec)

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.columns import log1p_or_null
+from faultcast.plans.evaluation import auc_by_group, with_running_counts
 from faultcast.spec import DISK, PanelSpec
 
-VALUE_CUTS = 100
-
 
 def long_values(df: DataFrame, keep: list[str], columns: dict[str, Column], name: str) -> DataFrame:
     """One row per input row and column: ``keep``, the column's name as ``name`` and its ``value`` (null included)."""
@@ -19,28 +18,6 @@ def long_values(df: DataFrame, keep: list[str], columns: dict[str, Column], name
     return df.select(*keep, F.explode(cells).alias("_cell")).select(*keep, f"_cell.{name}", "_cell.value")
 
 
-def with_running_counts(counts: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
-    """Add ``<c>_upto``, the sum of column c over the group's values up to this one, and ``<c>_all``, that over all of them.
-
-    ``counts`` holds one row per group and non-null ``value``.  The values of a group are cut into ranges of about
-    equal size, each summed on its own, so no task sorts all values of a large group.
-    """
-    one = counts.select(F.struct(*group).alias("_group"), *group, "value", *columns)
-    cuts = one.groupBy("_group").agg(
-        F.percentile_approx("value", [i / VALUE_CUTS for i in range(1, VALUE_CUTS)], 10 * VALUE_CUTS).alias("_cuts"))
-    ranged = one.join(cuts, "_group").withColumn("_range", F.size(F.filter("_cuts", lambda c: c < F.col("value")))).drop("_cuts")
-    totals = ranged.groupBy("_group", "_range").agg(*[F.sum(c).alias(c) for c in columns])
-    before = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.partitionBy("_group")
-    totals = totals.select("_group", "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_before") for c in columns],
-                           *[F.sum(c).over(every).alias(f"{c}_all") for c in columns])
-    inside = Window.partitionBy("_group", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranged.withColumns({f"_{c}_inside": F.sum(c).over(inside) for c in columns})
-    return summed.join(totals, ["_group", "_range"]).select(
-        *group, "value", *columns, *[(F.col(f"_{c}_before") + F.col(f"_{c}_inside")).alias(f"{c}_upto") for c in columns],
-        *[f"{c}_all" for c in columns])
-
-
 def metric_drift(readings: DataFrame, in_training: Column, spec: PanelSpec = DISK) -> DataFrame:
     """Compare each metric's values in two periods, per device model.
 
@@ -70,10 +47,7 @@ def feature_signal(features: DataFrame, names: list[str], by: str = "window_id",
     known = F.col("value").isNotNull()
     rows = counts.groupBy(by, "feature").agg(F.coalesce(F.sum(F.when(known, F.col("pos") + F.col("neg"))), F.lit(0)).alias("n_values"),
                                              F.coalesce(F.sum(F.when(known, F.col("pos"))), F.lit(0)).alias("n_positive"))
-    running = with_running_counts(counts.where(known), [by, "feature"], ["pos", "neg"])
-    won = F.sum(F.col("pos") * (F.col("neg_upto") - F.col("neg") / 2))
-    auc = running.groupBy(by, "feature").agg(F.try_divide(won, F.max("pos_all").cast("double") * F.max("neg_all")).alias("auc"))
-    return rows.join(auc, [by, "feature"], "left")
+    return rows.join(auc_by_group(counts.where(known), [by, "feature"]), [by, "feature"], "left")
 
 
 def failure_rate_by_age(rows: DataFrame, registry: DataFrame, until: _dt.date, spec: PanelSpec = DISK) -> DataFrame:
