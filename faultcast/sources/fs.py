@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +49,30 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return out
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All files under ``path``, or the file itself; hidden ones and markers are left out."""
+    fs, hpath = _fs_and_path(spark, path)
+    root, found, it = fs.makeQualified(hpath).toString(), [], fs.listFiles(hpath, True)
+    while it.hasNext():
+        name = it.next().getPath().toString()
+        if not any(part.startswith(("_", ".")) for part in name[len(root):].split("/")):
+            found.append(name)
+    return sorted(found)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed; empty for an empty file."""
+    fs, hpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(hpath)
+    stream = fs.open(hpath)
+    try:
+        text = codec.createInputStream(stream) if codec else stream
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file, used as a commit marker after a multi-step write."""
     fs, hpath = _fs_and_path(spark, path)
@@ -98,6 +123,25 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def rename_new(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move a file to a name that must be free; of several callers with one ``dst`` only the first gets True.
+
+    The check and the move are one step on HDFS and on stores that keep to its contract; on a local disk they are two.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    _, s = _fs_and_path(spark, src)
+    fs, d = _fs_and_path(spark, dst)
+    fs.mkdirs(d.getParent())
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(s, d, gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+    except Py4JJavaError as error:
+        if fs.exists(d):
+            return False
+        raise error
+    return True
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this package created in the same run (a staging copy that lost a race)."""
     fs, hpath = _fs_and_path(spark, path)

@@ -5,6 +5,7 @@ import uuid
 
 from faultcast.jobs import models, preparation, scores
 from faultcast.session import work_dir
+from faultcast.sources.sinks import read_registry_rows
 from tests.conftest import data_dir
 
 
@@ -15,9 +16,9 @@ def rows(df):
 def test_registry_span_twice_adds_nothing(spark):
     store = work_dir(spark, "registry-test", uuid.uuid4().hex)
     first = rows(models.update_registry(spark, data_dir("sf0.001"), store=store))
-    n = spark.read.parquet(store).count()
+    n = read_registry_rows(spark, store)[0].count()
     assert rows(models.update_registry(spark, data_dir("sf0.001"), store=store)) == first
-    assert spark.read.parquet(store).count() == n > 0
+    assert read_registry_rows(spark, store)[0].count() == n > 0
 
 
 def test_registry_with_nothing_new(spark):
