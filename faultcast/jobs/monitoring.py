@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from faultcast.jobs import common
 from faultcast.jobs.faults import labelled_clean
 from faultcast.jobs.features import training_features
+from faultcast.jobs.models import featurize_scoring_span
 from faultcast.jobs.scores import vote_alerts_from_scores
+from faultcast.operators.faults import first_fault_per_entity
 from faultcast.operators.labels import drop_after_fault
 from faultcast.plans import monitoring
+from faultcast.plans.scoring import batch_features
 from faultcast.sources.telemetry import clean_readings, delivered_between, delivered_in, scan_periods, valid_rows
 from faultcast.spec import DISK, SCHEDULE
 
@@ -42,4 +45,17 @@ def failure_rate_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explain_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why was a disk alerted?  The metrics on which it stands out from disks of its model on that day."""
-    return monitoring.explain_alerts(vote_alerts_from_scores(spark, tables_dir), _scoring_readings(spark, tables_dir), spec=DISK)
+    return monitoring.explain_alerts(vote_alerts_from_scores(spark, tables_dir), common.clean(spark, tables_dir), spec=DISK)
+
+
+def warning_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days before a fault does each metric begin to warn?"""
+    faults = common.faults(spark, tables_dir)
+    return monitoring.warning_horizon(common.clean(spark, tables_dir), first_fault_per_entity(faults, DISK), faults, spec=DISK)
+
+
+def training_serving_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Do the models see the same features in daily scoring as in hindsight?  What late files cost, feature by feature."""
+    scored = batch_features(common.valid(spark, tables_dir), common.registry(spark, tables_dir), common.calendar(spark, tables_dir),
+                            SCHEDULE.score_start, SCHEDULE.score_end, SCHEDULE.lookback_days, DISK)
+    return monitoring.feature_skew(featurize_scoring_span(spark, tables_dir), scored, [*DISK.metrics, *DISK.slope_cols], DISK)

@@ -13,7 +13,9 @@ from faultcast.operators.registry import (
     new_entities_over_span,
     new_per_day,
     registered_after_first_reading,
+    repaired_registry,
 )
+from faultcast.session import input_tag, run_dir
 from faultcast.spec import DISK, SCHEDULE
 
 
@@ -55,3 +57,10 @@ def register_new_disks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_disks_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New registry rows per scoring day and their running total."""
     return new_per_day(spark, added_over_scoring_span(spark, tables_dir), SCHEDULE.score_start, SCHEDULE.score_end)
+
+
+def repair_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the disks that the registry lost and correct first-seen days that readings disprove; stored as a new table."""
+    store = run_dir(spark, input_tag(tables_dir), "repaired-registry")
+    repaired_registry(common.valid(spark, tables_dir), common.registry(spark, tables_dir), spec=DISK).write.parquet(store)
+    return spark.read.parquet(store)

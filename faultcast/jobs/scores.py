@@ -18,7 +18,7 @@ from faultcast.operators.voting import (
     vote_alerts,
     vote_histogram as vote_histogram_op,
 )
-from faultcast.plans.evaluation import calibration_bins, exact_auc, hit_rate, lead_times, long_scores, rate_thresholds
+from faultcast.plans.evaluation import calibration_bins, exact_auc, hit_rate, judge_alert_rules, lead_times, long_scores, rate_thresholds
 from faultcast.plans.evaluation import score_quantiles as score_quantiles_op
 from faultcast.session import input_tag, run_dir
 from faultcast.sources.side_tables import thresholds_of
@@ -107,6 +107,13 @@ def alert_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
                     SCHEDULE.score_start, SCHEDULE.score_end, DISK.horizon, DISK)
 
 
+def choose_alert_rule(spark: SparkSession, tables_dir: str, factors: tuple[float, ...] = (0.25, 0.5, 1.0, 2.0, 4.0)) -> DataFrame:
+    """How strict should alerting be?  Every number of agreeing models, at looser and stricter thresholds."""
+    first = first_fault_per_entity(common.faults(spark, tables_dir), DISK)
+    return judge_alert_rules(_scores(spark, tables_dir), _thresholds(spark, tables_dir), first, factors,
+                             SCHEDULE.score_start, SCHEDULE.score_end, DISK.horizon, DISK)
+
+
 def alert_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How early alerts come: per caught faulty disk, its first alert within 30 days before the fault."""
     first = first_fault_per_entity(common.faults(spark, tables_dir), DISK)

@@ -87,3 +87,17 @@ def new_per_day(spark: SparkSession, added: DataFrame, start: _dt.date, end: _dt
     daily = spine.join(counts, "run_day", "left").withColumn("new_disks", F.coalesce("new_disks", F.lit(0)).cast("bigint"))
     running = F.sum("new_disks").over(Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, 0))
     return daily.withColumn("total_new", running.cast("bigint"))
+
+
+def repaired_registry(valid: DataFrame, registry: DataFrame, hours: str = "smart_9raw", spec: PanelSpec = DISK) -> DataFrame:
+    """The registry with lost devices added and first days that readings disprove moved back.
+
+    A reading proves use on its day and, with power-on ``hours``, that many full days earlier.  ``change`` says
+    what happened to a device: added, moved or kept.
+    """
+    running = F.when(F.col(hours) >= 0, F.floor(F.col(hours) / 24).cast("int"))  # null or negative hours prove the day alone
+    proven = valid.groupBy(*spec.key).agg(F.min(F.date_sub(spec.day, F.coalesce(running, F.lit(0)))).alias("_proven"))
+    before = registry.select(*spec.key, F.col("dt_first").alias("dt_before"), F.lit(True).alias("_known"))
+    both = proven.join(before, list(spec.key), "full").withColumn("dt_first", F.least("dt_before", "_proven"))
+    change = F.when(F.col("_known").isNull(), "added").when(F.col("dt_first") < F.col("dt_before"), "moved").otherwise("kept")
+    return both.select(*spec.key, "dt_first", "dt_before", change.alias("change"))

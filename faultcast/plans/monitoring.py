@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +26,7 @@ def metric_drift(readings: DataFrame, in_training: Column, spec: PanelSpec = DIS
     period has no value.  Raw counters at -1 or below count as missing.
     """
     group = [*spec.key[:2], "metric"]
-    present = {m: F.when(F.col(m) > -1, F.col(m)) if m in spec.raw_metrics else F.col(m) for m in spec.metrics}
-    cells = long_values(readings.withColumn("_training", in_training), [*spec.key[:2], "_training"], present, "metric")
+    cells = long_values(readings.withColumn("_training", in_training), [*spec.key[:2], "_training"], present_values(spec), "metric")
     counts = cells.groupBy(*group, "value").agg(F.count_if("_training").alias("train"), F.count_if(~F.col("_training")).alias("score"))
     missing = lambda c: F.try_divide(F.sum(F.when(F.col("value").isNull(), F.col(c)).otherwise(0)), F.sum(c))
     rows = counts.groupBy(F.struct(*group).alias("_of")).agg(
@@ -50,6 +50,60 @@ def feature_signal(features: DataFrame, names: list[str], by: str = "window_id",
     return rows.join(auc_by_group(counts.where(known), [by, "feature"]), [by, "feature"], "left")
 
 
+def present_values(spec: PanelSpec = DISK) -> dict[str, Column]:
+    """Every metric, null where it is missing: raw counters at -1 or below stand for no value."""
+    return {m: F.when(F.col(m) > -1, F.col(m)) if m in spec.raw_metrics else F.col(m) for m in spec.metrics}
+
+
+def warning_horizon(readings: DataFrame, first_faults: DataFrame, any_fault: DataFrame, most: int = 60, spec: PanelSpec = DISK) -> DataFrame:
+    """How well does each metric tell failing devices from healthy ones, by the days left before the fault?
+
+    For each device model, metric and distance from 0 to ``most`` days: the chance that a failing reading is higher than
+    one of a device without any fault record, ties counting half.
+    """
+    key, group = list(spec.key), [*spec.key[:2], "metric"]
+    known = readings.join(first_faults.select(*key, "fault_time"), key, "left").join(
+        any_fault.select(*key).distinct().withColumn("_recorded", F.lit(True)), key, "left")
+    # -1 marks healthy readings; those too far from the fault, or after it, count on neither side
+    ahead = F.when(F.col("_recorded").isNull(), -1).when(F.datediff("fault_time", spec.day).between(0, most), F.datediff("fault_time", spec.day))
+    cells = long_values(known.withColumn("days_before", ahead), [*spec.key[:2], "days_before"], present_values(spec), "metric")
+    counts = cells.where("value IS NOT NULL AND days_before IS NOT NULL").groupBy(*group, "value", "days_before").agg(F.count(F.lit(1)).alias("n"))
+    healthy = F.sum(F.when(F.col("days_before") == -1, F.col("n")).otherwise(0))
+    running = with_running_counts(counts.groupBy(*group, "value").agg(healthy.alias("healthy")), group, ["healthy"])
+    failing = counts.where("days_before >= 0").toDF(*counts.columns)
+    won = failing.join(running, [*group, "value"]).groupBy(*group, "days_before").agg(
+        F.sum("n").alias("n_failing"), F.sum(F.col("n") * (F.col("healthy_upto") - F.col("healthy") / 2)).alias("_won"))
+    sizes = counts.where("days_before = -1").groupBy(*group).agg(F.sum("n").alias("n_healthy"))
+    wanted = readings.select(*spec.key[:2]).distinct().select(
+        *spec.key[:2], F.explode(F.array(*map(F.lit, spec.metrics))).alias("metric")).select("*", F.explode(F.sequence(F.lit(0), F.lit(most))).alias("days_before"))
+    none = F.lit(0).cast("long")
+    out = wanted.join(sizes, group, "left").join(won, [*group, "days_before"], "left")
+    return out.select(*group, "days_before", F.coalesce("n_failing", none).alias("n_failing"), F.coalesce("n_healthy", none).alias("n_healthy"),
+                      F.try_divide("_won", F.col("n_failing").cast("double") * F.col("n_healthy")).alias("auc"))
+
+
+def feature_skew(hindsight: DataFrame, scored: DataFrame, names: Sequence[str], spec: PanelSpec = DISK) -> DataFrame:
+    """How do features as scored on their day differ from the same ones in hindsight?  One row per feature.
+
+    Both tables have one row per device and day.  n_lost: null only as scored, n_gone: null only in hindsight,
+    n_changed: further apart than rounding, by at most max_change.
+    """
+    key = [*spec.key, spec.day]
+    then = scored.select(*key, F.lit(True).alias("_scored"), *[F.col(c).alias(f"_{c}") for c in names])
+    both = hindsight.select(*key, *names).join(then, key, "left")
+    was = F.col("_scored").isNotNull()
+
+    def compared(c: str) -> Column:
+        now, old = F.col(c), F.col(f"_{c}")
+        gap = F.abs(now - old)
+        return F.struct(
+            F.lit(c).alias("feature"), F.count(F.lit(1)).alias("n_hindsight"), F.count_if(was).alias("n_scored"),
+            F.count_if(was & old.isNull() & now.isNotNull()).alias("n_lost"), F.count_if(was & old.isNotNull() & now.isNull()).alias("n_gone"),
+            F.count_if(gap > 1e-9).alias("n_changed"), F.coalesce(F.max(F.when(gap > 1e-9, gap)), F.lit(0.0)).alias("max_change"))
+
+    return both.agg(F.array(*map(compared, names)).alias("_all")).select(F.inline("_all"))
+
+
 def failure_rate_by_age(rows: DataFrame, registry: DataFrame, until: _dt.date, spec: PanelSpec = DISK) -> DataFrame:
     """Faults per device and year, by device model and year of service.
 

@@ -1,5 +1,6 @@
 """Fleet reports against brute force on the sf0.01 tables, and files refused for a missing column."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from faultcast.jobs import faults, features, monitoring, scores
 from faultcast.plans.delivery import read_delivered
+from faultcast.plans.monitoring import feature_skew
 from faultcast.spec import DISK, SCHEDULE
 from tests.conftest import data_dir
 
@@ -72,6 +74,20 @@ def test_file_without_a_needed_column_is_refused(spark):
     with open(path, "w") as f:
         f.write('b,a\n"x, ""y""\n z ",1\n\\N,2\n"",3\n')
     schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
-    assert [tuple(r) for r in read_delivered(spark, [path], schema).collect()] == [(1, 'x, "y"\n z '), (2, None), (3, "")]
-    with pytest.raises(ValueError, match="lacks the columns c"):
-        read_delivered(spark, [path], schema.add("c", "string"))
+    assert [tuple(r) for r in read_delivered(spark, [path], schema).rows.drop("source_file").collect()] == [(1, 'x, "y"\n z '), (2, None), (3, "")]
+    refused = read_delivered(spark, [path], schema.add("c", "string"))
+    assert [*refused.refused.values()] == [["c"]] and refused.rows.count() == 0
+
+
+def test_skew_is_nothing_when_all_files_are_in_time(spark):
+    """Made-up delivery for the test: readings moved to the file of their own day; then one of them comes a day late."""
+    key = [*DISK.key, DISK.day]
+    day = dt.date(2021, 7, 10)
+    rows = spark.createDataFrame([("A", 1, "disk_1", day - dt.timedelta(days=n), 5.0 + n * n) for n in range(5)] + [("A", 1, "disk_2", day, None)],
+                                 "manufacturer string, model int, serial_number string, dt date, heat double")
+    same = {tuple(r)[1:] for r in feature_skew(rows, rows, ["heat"]).collect()}
+    assert same == {(6, 6, 0, 0, 0, 0.0)}
+    scored = rows.where(F.col("dt") > day - dt.timedelta(days=4)).withColumn(
+        "heat", F.when(F.col("serial_number") == "disk_2", 1.0).when(F.col("dt") == day, None).otherwise(F.col("heat") + F.datediff(F.lit(day), "dt") - 1))
+    (got,) = feature_skew(rows, scored.select(*key, "heat"), ["heat"]).collect()
+    assert tuple(got) == ("heat", 6, 5, 1, 1, 2, 2.0)

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+import tempfile
 
 import pytest
 
 from faultcast.operators.faults import faults_known_before, first_fault_per_entity
-from faultcast.plans.ensemble import MemberSpec, classifier_for, first_trees, margin_of, margin_only, running_margins
+from faultcast.plans.calibration import calibration_report, fit_calibrated
+from faultcast.plans.ensemble import MemberSpec, classifier_for, first_trees, load_members, margin_of, margin_only, running_margins
 from faultcast.plans.preparation import label_months
 from faultcast.plans.trials import Trial, _vectors, auc_of_prefixes, run_trials, stopping_point
 from faultcast.spec import PanelSpec
@@ -91,3 +93,18 @@ def test_later_faults_change_no_training_label(spark):
 
     assert labels(early) == labels(early + late) == {"disk_1": 1, "disk_2": 0}
     assert first_fault_per_entity(spark.createDataFrame(early + late, columns)).count() == 3
+
+
+def test_calibration_on_later_rows_meets_the_fault_rate(spark):
+    store = tempfile.mkdtemp(prefix="calibrated-")
+    train, later, judged = (features(spark, seed) for seed in (1, 3, 2))
+    member = fit_calibrated(spark, train, later, SETTINGS, 7, store, SMALL)
+    got = {r.score: r for r in calibration_report(judged, member, SMALL).collect()}
+    rate = got["raw"].n_positive / got["raw"].n_rows
+    assert abs(got["calibrated"].mean_score / rate - 1) < 0.25
+    assert got["calibrated"].brier < got["raw"].brier and got["calibrated"].auc == pytest.approx(got["raw"].auc, abs=1e-3)
+    (again,) = load_members(spark, store, [SETTINGS])
+    assert (again.calib_a, again.calib_b) == (member.calib_a, member.calib_b)
+    healthy = train.where("label = 0")
+    assert fit_calibrated(spark, healthy, later, SETTINGS, 7, store, SMALL) is None
+    assert {tuple(r)[1:] for r in calibration_report(healthy, None, SMALL).collect()} == {(healthy.count(), 0, None, None, None)}
