@@ -47,9 +47,9 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document does the training mix take, when sources weigh 5, 2, 1 in turn?"""
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    plays = source_mix.scheduled(source_mix.mixed(docs))
-    return plays.select("row.doc_id", "source", "size", "source_size", "target", source_mix.words_taken().alias("taken"))
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", source_mix.word_count("text").alias("words"))
+    plays = source_mix.scheduled(source_mix.mixed(docs, size="words"))
+    return plays.select("row.doc_id", "source", "size", "source_size", "target", source_mix.words_taken().alias("taken"), source_mix.first_slot().alias("first_slot"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from faultcast.llm.tokens import token_pieces
 
 GROUP_PIECES = 20_000
+#: With ids a piece takes up to 16 kB, not 50 bytes.
+GROUP_PIECES_WITH_IDS = 4_000
 
 
 def sum_of_squares_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,12 +72,12 @@ def groups_for(docs: DataFrame, capacity: int, text: str = "text", group_pieces:
     return max(1, -(-(rows + size // capacity) // group_pieces))
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, *, capacity: int = 4096, end_id: int = 1, text: str = "text") -> DataFrame:
+def packed_documents(docs: DataFrame, tokenizer: str, *, capacity: int = 4096, end_id: int = 1, text: str = "text", with_ids: bool = False) -> DataFrame:
     """Encode, cut and pack whole documents: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
-    A null text is an empty one, which is its end id alone.  The ids themselves are not shuffled, only
-    their checksum (crc32 of the little-endian unsigned 32-bit ids).
+    A null text is an empty one, which is its end id alone.  ``ids_crc32`` is the checksum of the little-endian
+    unsigned 32-bit ids; ``with_ids`` adds these ``ids`` themselves, ready to be laid side by side in their sequences.
     """
     pieces = token_pieces(docs, tokenizer, most=capacity, end_id=end_id, text=text)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces, capacity, groups_for(docs, capacity, text))
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *(["ids"] if with_ids else []))
+    return pack_pieces(pieces, capacity, groups_for(docs, capacity, text, GROUP_PIECES_WITH_IDS if with_ids else GROUP_PIECES))

@@ -73,10 +73,36 @@ def test_mix_takes_its_targets(spark):
         total += r.k
     words = docs.select(F.sum(source_mix.word_count("text"))).first()[0]
     assert abs(total - 1.5 * words) <= 4
-    assert source_mix.mixed_documents(docs).select(F.sum(source_mix.word_count("text"))).first()[0] == total
+    # whole documents: each source misses its target by half a document at most
+    whole = {r.source: r.n for r in source_mix.mixed_documents(docs).groupBy("source").agg(F.sum(source_mix.word_count("text")).alias("n")).collect()}
+    for r in plays.groupBy("source").agg(F.max("target").alias("t")).collect():
+        assert abs(whole[r.source] - r.t) <= 451
     assert source_mix.mixed_documents(odd(spark)).columns == odd(spark).columns and source_mix.mixed_documents(nothing(spark)).count() == 0
 
 
+def test_schedule_equals_drawing_slot_by_slot(spark):
+    """Every slot's reversed bits pick a source by cumulative blocks; a source's slots play its words block by block."""
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, "w " * rng.randint(0, 90), "en", rng.choice("abbbc"), 0) for i in range(200)], COLUMNS)
+    rows = source_mix.scheduled(source_mix.mixed(docs, block_words=16), block_words=16).select("row.doc_id", "*").collect()
+    sources = {r.source: r for r in rows}
+    bits = max(1, (rows[0].all_blocks - 1).bit_length())
+    turns, heard = {s: 0 for s in sources}, []
+    stream = {s: sorted((r.at_word, r.doc_id, r.size) for r in rows if r.source == s and r.size) for s in sources}
+    words = {s: [d for _, d, n in own for _ in range(n)] for s, own in stream.items()}
+    for slot in range(1 << bits):
+        point = int(f"{slot:0{bits}b}"[::-1], 2)
+        for s, r in sources.items():
+            if r.from_block <= point < r.from_block + r.blocks:
+                end = min(16 * (turns[s] + 1), r.target_words)
+                heard += [(slot, words[s][w % r.source_size]) for w in range(16 * turns[s], end)]
+                turns[s] += 1
+        # every stretch of the schedule is near the targets
+        assert all(abs(turns[s] - (slot + 1) * r.blocks / (1 << bits)) <= bits for s, r in sources.items())
+    got = [(p["slot"], r.doc_id) for r in rows for p in r.plays for _ in range(p.n_words)]
+    assert sorted(got) == sorted(heard) and len({slot for slot, _ in got}) == rows[0].all_blocks
+
+
 def test_encoder_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
