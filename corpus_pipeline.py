@@ -17,33 +17,46 @@ from faultcast.llm.tokens import tokenizer_file
 #: A document goes when its label is likelier bad (or toxic) than not.
 EVEN = 0.5
 
+#: Columns that the filtering operators read.
+USED = ("doc_id", "text")
+
+
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the ``used`` columns only, and all others in the struct ``others``, where no operator's own column meets them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def brought_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select(*[F.col(c) if c in USED else F.col("others").getField(c).alias(c) for c in docs.columns])
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose lines are mostly junk."""
     model = line_quality.quality_model(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
-    return line_quality.scored_texts(docs, model).where(F.col("score") >= EVEN).select(docs.columns)
+    return brought_back(line_quality.scored_texts(set_aside(docs, *USED), model).where(F.col("score") >= EVEN), docs)
 
 
 def drop_toxic_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop toxic documents."""
     model = weak_toxicity.toxicity_model(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
-    return line_quality.scored_texts(docs, model).where(F.col("score") < EVEN).select(docs.columns)
+    return brought_back(line_quality.scored_texts(set_aside(docs, *USED), model).where(F.col("score") < EVEN), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return bit_fingerprints.one_of_each_group(docs)
+    return brought_back(bit_fingerprints.one_of_each_group(set_aside(docs, *USED)), docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat and cut sources to their target weights; a cut text has its own length in ``n_chars``."""
-    mixed = source_mix.mixed_documents(docs)
-    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else mixed
+    """Repeat and leave out documents to give sources their target weights, in the order of the mix."""
+    return source_mix.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place every document's tokens in training sequences."""
-    return packing.packed_documents(docs, tokenizer_file())
+    """Lay every document's token ids into training sequences."""
+    return packing.packed_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
