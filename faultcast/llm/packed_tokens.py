@@ -12,10 +12,12 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from faultcast.llm.tokens import ID, token_pieces
 
 ROW_IDS = np.dtype("<u2")
+MOST_SHORT_IDS = 1 << 16
 GROUP_BYTES = 24 << 20
 
 
@@ -72,13 +74,14 @@ def packed_rows(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id:
 
     Returns sequence_id, n_tokens, doc_ids and doc_starts (document of each segment, and how many of its ids
     came before), cu_seqlens (from 0 to n_tokens), and input_ids and position_ids, each ``length`` little-endian
-    unsigned 16-bit numbers, padded with ``pad_id`` and 0.  ``unpacked`` gives the documents' ids back.
+    unsigned 16-bit numbers, padded with ``pad_id`` and 0.  Ids of a vocabulary too large for that have 32 bits.  ``unpacked`` gives the documents' ids back.
 
     Null and empty texts are their end id alone.  Pieces are dealt into groups of about ``GROUP_BYTES`` of
     text by their content, one task each, so memory stays bounded for any corpus.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length(f"`{text}`")), F.lit(0))).first()[0]
-    pieces = token_pieces(docs, tokenizer, most=length, end_id=end_id, text=text, dtype=ROW_IDS)
+    id_type = ROW_IDS if Tokenizer.from_file(tokenizer).get_vocab_size() <= MOST_SHORT_IDS else ID
+    pieces = token_pieces(docs, tokenizer, most=length, end_id=end_id, text=text, dtype=id_type)
     groups = int(-(-size // GROUP_BYTES)) or 1
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", F.crc32("ids")), F.lit(groups)))
 
@@ -88,7 +91,7 @@ def packed_rows(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id:
         lengths = group["length"].to_numpy()
         own = range(int(lengths.max(initial=0)))
         positions = np.fromiter(own, ROW_IDS, len(own)).tobytes()
-        pad = np.array([pad_id], ROW_IDS).tobytes()
+        pad = np.array([pad_id], id_type).tobytes()
         out = []
         for n, row in enumerate(best_fit_decreasing(lengths, length)):
             ends = np.cumsum([0, *lengths[row]])
@@ -104,7 +107,8 @@ def packed_rows(docs: DataFrame, tokenizer: str, *, length: int = 4096, end_id:
 
 def unpacked(rows: DataFrame) -> DataFrame:
     """Segments of packed rows: doc_id, start, ids (binary).  In order of start they make up each document."""
-    width = ROW_IDS.itemsize
-    segments = rows.select("input_ids", "cu_seqlens", F.posexplode(F.arrays_zip("doc_ids", "doc_starts")).alias("n", "of"))
+    # a row has as many ids as positions
+    width = (F.octet_length("input_ids") * ROW_IDS.itemsize / F.octet_length("position_ids")).cast("int")
+    segments = rows.select("input_ids", width.alias("width"), "cu_seqlens", F.posexplode(F.arrays_zip("doc_ids", "doc_starts")).alias("n", "of"))
     start, end = F.element_at("cu_seqlens", F.col("n") + 1), F.element_at("cu_seqlens", F.col("n") + 2)
-    return segments.select(F.col("of.doc_ids").alias("doc_id"), F.col("of.doc_starts").alias("start"), F.substring("input_ids", start * width + 1, (end - start) * width).alias("ids"))
+    return segments.select(F.col("of.doc_ids").alias("doc_id"), F.col("of.doc_starts").alias("start"), F.substring("input_ids", start * F.col("width") + 1, (end - start) * F.col("width")).alias("ids"))

@@ -123,7 +123,9 @@ def test_packing_fills_sequences_without_gaps(spark):
     assert bins.max() + 1 <= 1.02 * lengths.sum() / 4096 + 1
 
 
-def test_packed_rows_give_the_documents_back(spark):
+@pytest.mark.parametrize("most, width", [(1 << 16, packed_tokens.ROW_IDS), (1_000, tokens.ID)])
+def test_packed_rows_give_the_documents_back(spark, monkeypatch, most, width):
+    monkeypatch.setattr(packed_tokens, "MOST_SHORT_IDS", most)
     path = tokens.tokenizer_file()
     rows = packed_tokens.packed_rows(odd(spark), path)
     parts = packed_tokens.unpacked(rows).where("doc_id NOT IN (5)").orderBy("doc_id", "start").collect()
@@ -131,9 +133,9 @@ def test_packed_rows_give_the_documents_back(spark):
     for i, text in ODD:
         if i not in (5, None):
             want = np.frombuffer(next(tokens.WordEncoder(path).encode([text and text.encode()])), tokens.ID).tolist() + [1]
-            assert np.frombuffer(got[i], packed_tokens.ROW_IDS).tolist() == want
+            assert np.frombuffer(got[i], width).tolist() == want
     first = rows.orderBy("sequence_id").first()
-    assert len(first.input_ids) == 8192 and np.frombuffer(bytes(first.position_ids), "<u2")[0] == 0
+    assert len(first.input_ids) == 4096 * width.itemsize and np.frombuffer(bytes(first.position_ids), "<u2")[0] == 0
     assert packed_tokens.packed_rows(nothing(spark), path).count() == 0
 
 
