@@ -114,22 +114,32 @@ def calendar_flags(df: DataFrame, calendar: Column, spec: PanelSpec = DISK) -> D
     return df.withColumns({"is_holiday": F.array_contains(calendar, day), "weekday": iso_weekday(day)})
 
 
-def raw_normalized_ratios(df: DataFrame, attributes, spec: PanelSpec = DISK) -> DataFrame:
+def ratio_columns(attributes) -> dict[str, Column]:
     """ratio_n = raw / normalized of attribute n; null when either is missing or the divisor is 0."""
     cols = {}
     for n in attributes:
         raw, norm = F.col(f"smart_{n}raw"), F.col(f"smart_{n}_normalized")
         cols[f"ratio_{n}"] = F.when(~F.isnan(raw) & ~F.isnan(norm) & (norm != 0), raw / norm)
-    return df.select(*spec.key, spec.day, *[c.alias(k) for k, c in cols.items()])
+    return cols
 
 
-def count_positive_metrics(df: DataFrame, spec: PanelSpec = DISK) -> DataFrame:
+def raw_normalized_ratios(df: DataFrame, attributes, spec: PanelSpec = DISK) -> DataFrame:
+    """Key, day and the ``ratio_columns`` of each reading."""
+    return df.select(*spec.key, spec.day, *[c.alias(k) for k, c in ratio_columns(attributes).items()])
+
+
+def positive_count(spec: PanelSpec = DISK) -> Column:
     """How many metrics, as stored, are above zero; null and NaN count as not positive."""
     flags = [F.when((F.col(m) > 0) & ~F.isnan(F.col(m)), 1).otherwise(0) for m in spec.metrics]
     total = flags[0]
     for f in flags[1:]:
         total = total + f
-    return df.select(*spec.key, spec.day, total.cast("int").alias("positive_metrics"))
+    return total.cast("int")
+
+
+def count_positive_metrics(df: DataFrame, spec: PanelSpec = DISK) -> DataFrame:
+    """Key, day and the ``positive_count`` of each reading."""
+    return df.select(*spec.key, spec.day, positive_count(spec).alias("positive_metrics"))
 
 
 def build_features(panel: DataFrame, registry: DataFrame, calendar: Column, spec: PanelSpec = DISK,

@@ -34,11 +34,11 @@ def training_windows(spark: SparkSession, labelled: DataFrame, windows) -> DataF
 
 
 def build_training_features(spark: SparkSession, labelled: DataFrame, registry: DataFrame, calendar: Column,
-                            windows, spec: PanelSpec = DISK) -> DataFrame:
-    """window_id, key, day, label and the features; one row per window and labelled row."""
+                            windows, spec: PanelSpec = DISK, further: tuple[str, ...] = ()) -> DataFrame:
+    """window_id, key, day, label, the features and ``further`` columns as they are; one row per window and labelled row."""
     rows = training_windows(spark, labelled, windows)
     feats = build_features(rows, registry, calendar, spec, partition_cols=("window_id",))
-    return feats.select("window_id", *spec.key, spec.day, "label", *feature_columns(spec))
+    return feats.select("window_id", *spec.key, spec.day, "label", *feature_columns(spec), *further)
 
 
 def feature_array(spec: PanelSpec = DISK, sentinel: float = MISSING_SENTINEL) -> Column:

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from faultcast.jobs import features
-from faultcast.plans.boundary import ROW_ID, drop_tomek_links, tomek_links
+from faultcast.plans.boundary import ROW_ID, drop_tomek_links, in_blocks, meeting_blocks, tomek_links
+from faultcast.session import run_dir
 from tests.conftest import data_dir
 
 
@@ -53,6 +54,23 @@ def test_groups_are_searched_by_themselves(spark):
     assert {tuple(r) for r in kept.select("window_id", "serial_number").collect()} == want and len(want) < 400
 
 
+def test_far_blocks_never_meet(spark):
+    """Made-up groups far from each other: a row's nearest one lies in its own group, so few pairs of blocks are left."""
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(20, 4)) * 50, 50, axis=0) + rng.normal(size=(1_000, 4))
+    rows = spark.createDataFrame([(i, int(i % 10 == 0), p.tolist()) for i, p in enumerate(points)], f"{ROW_ID} long, label int, z array<double>")
+    placed = in_blocks(rows, [], 50, run_dir(spark, "test"))
+    blocks = placed.select("block").distinct().count()
+    pairs = meeting_blocks(placed.where("label = 1").withColumn("near", F.lit(4.0)), placed, []).count()
+    assert blocks >= 15 and pairs < blocks * (blocks - 1) / 3
+
+
+def test_no_links_without_both_classes(spark):
+    rows = spark.createDataFrame([(i, 0, float(i)) for i in range(9)], "serial_number int, label int, a double")
+    for df in (rows, rows.withColumn("label", F.lit(1)), rows.limit(0), rows.limit(1).withColumn("label", F.lit(1))):
+        assert drop_tomek_links(spark, df, ["a"], ["serial_number"]).count() == df.count()
+
+
 def test_job_keeps_every_training_window(spark):
     rows = features.training_features(spark, data_dir("sf0.01"))
     failing = {r.window_id: r.n for r in rows.groupBy("window_id").agg(F.count_if(F.col("label") == 1).alias("n")).collect()}

@@ -6,12 +6,16 @@ import tempfile
 
 import pytest
 
+from faultcast.jobs import features as feature_jobs
+from faultcast.jobs.trials import month_features
 from faultcast.operators.faults import faults_known_before, first_fault_per_entity
+from faultcast.operators.features import positive_count
 from faultcast.plans.calibration import calibration_report, fit_calibrated
 from faultcast.plans.ensemble import MemberSpec, classifier_for, first_trees, load_members, margin_of, margin_only, running_margins
 from faultcast.plans.preparation import label_months
 from faultcast.plans.trials import Trial, _vectors, auc_of_prefixes, run_trials, stopping_point
-from faultcast.spec import PanelSpec
+from faultcast.spec import DISK, PanelSpec
+from tests.conftest import data_dir
 
 SMALL = PanelSpec(raw_metrics=("heat",), normalized_metrics=(), model_metric_order=("heat",))
 SETTINGS = MemberSpec(0, 0, 0.3, 12, 8, 0.5)
@@ -108,3 +112,10 @@ def test_calibration_on_later_rows_meets_the_fault_rate(spark):
     healthy = train.where("label = 0")
     assert fit_calibrated(spark, healthy, later, SETTINGS, 7, store, SMALL) is None
     assert {tuple(r)[1:] for r in calibration_report(healthy, None, SMALL).collect()} == {(healthy.count(), 0, None, None, None)}
+
+
+def test_further_inputs_come_from_stored_metrics(spark):
+    key = [*DISK.key, DISK.day]
+    got = month_features(spark, data_dir("sf0.001"), [("202106",)], further={"counted": positive_count()}).select(*key, "counted")
+    both = got.join(feature_jobs.count_positive_metrics(spark, data_dir("sf0.001")), key)
+    assert both.count() == got.count() > 0 and both.where("counted <> positive_metrics").count() == 0
