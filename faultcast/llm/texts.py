@@ -59,16 +59,16 @@ def stored(df: DataFrame, folder: str, name: str, partitions: int | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, longest: int = 1 << 20) -> DataFrame:
-    """(text, label) of up to ``most`` labelled documents, chosen by a hash of their ids, to fit a model on.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """(text, label, n) of up to ``most`` labelled documents to fit a model on; ``n`` orders them by a hash of their ids.
 
-    Labels other than 0 and 1 and texts over ``longest`` bytes are not learned from.  Both bounds keep what
-    a model is fitted on small however large the corpus is; they never touch what is scored.
+    Labels other than 0 and 1 are not learned from.  The bound keeps what a model is fitted on small however large the
+    corpus is; it never touches what is scored.
     """
     chosen = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    chosen = chosen.distinct().orderBy(F.xxhash64("_id", F.lit(11)), "_id", "label").limit(most)
-    rows = docs.select("doc_id", as_bytes("text").alias("text")).where(F.length("text") <= longest)
-    return rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label")
+    chosen = chosen.distinct().withColumn("n", F.xxhash64("_id", F.lit(11))).orderBy("n", "_id", "label").limit(most)
+    rows = docs.select("doc_id", as_bytes("text").alias("text")).where("text IS NOT NULL")
+    return rows.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "label", "n")
 
 
 def calibrated(raw: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[float, float]:

@@ -18,11 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultcast.llm.texts import calibrated, labelled_sample, slices
+from faultcast.llm.texts import calibrated, labelled_sample, run_folder, slices, stored
 
 MOST_LABELLED = 20_000
-MOST_PATTERNS = 3_000
-MOST_VOTERS = 300
 LEAST_RATIO = 25.0
 BEGINNINGS = (3, 4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
@@ -38,21 +36,32 @@ def text_words(text: bytes | None) -> set[str]:
     return set(WORD.findall(text.decode("utf-8", "replace").lower())) if text else set()
 
 
+def sample_words(sample: DataFrame) -> DataFrame:
+    """(label, n, words): the distinct words of each document of a labelled sample."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = pa.array([sorted(text_words(t)) for t in batch.column("text").to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("n"), words], names=["label", "n", "words"])
+
+    return sample.mapInArrow(found, "label int, n long, words array<string>")
+
+
 def pattern_counts(sample: DataFrame) -> DataFrame:
     """(pattern, toxic, clean): in how many documents of each label a pattern occurs."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 2 << 20):  # few texts at a time: their patterns are many
+        for part in (batch.slice(i, 500) for batch in batches for i in range(0, len(batch), 500)):  # few documents at a time: their patterns are many
             seen = (Counter(), Counter())
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                seen[label].update({p for w in text_words(text) for p in patterns_of(w)})
+            for words, label in zip(part.column("words"), part.column("label").to_pylist()):
+                seen[label].update({p for w in words.as_py() for p in patterns_of(w)})
             every = list(seen[0] | seen[1])
             yield pa.RecordBatch.from_arrays([pa.array(every, pa.string()), *(pa.array([seen[k][p] for p in every], pa.int64()) for k in (1, 0))], names=["pattern", "toxic", "clean"])
 
     return sample.mapInArrow(counted, "pattern string, toxic long, clean long").groupBy("pattern").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def telling_patterns(sample: DataFrame, most: int = MOST_PATTERNS) -> list[str]:
+def telling_patterns(sample: DataFrame) -> list[str]:
     """The patterns found mostly in toxic documents, the surest first (likelihood ratio against chance).
 
     Chance alone almost never reaches ``LEAST_RATIO``, even with millions of words to try.
@@ -64,16 +73,19 @@ def telling_patterns(sample: DataFrame, most: int = MOST_PATTERNS) -> list[str]:
     part = lambda n, share: F.when(n > 0, n * F.log(n / (every * F.lit(share)))).otherwise(0.0)
     ratio = 2 * (part(F.col("toxic"), toxic / (toxic + clean)) + part(F.col("clean"), clean / (toxic + clean)))
     found = pattern_counts(sample).where("toxic > clean").withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO)
-    return distinct_patterns([r.pattern for r in found.orderBy(F.desc("ratio"), "pattern").limit(most).collect()])
+    return distinct_patterns([r.pattern for r in found.orderBy(F.desc("ratio"), "pattern").collect()])
 
 
 def distinct_patterns(patterns: list[str]) -> list[str]:
     """Leave out patterns that only narrow down or widen one before them, as "idiot" does "idio"."""
-    kept: list[str] = []
+    kept: dict[str, None] = {}
+    begun: set[str] = set()  # all beginnings of those kept
     for p in patterns:
-        if not any(p.startswith(k) or k.startswith(p) for k in kept):
-            kept.append(p)
-    return kept
+        own = [p[:n] for n in range(1, len(p) + 1)]
+        if p not in begun and not any(o in kept for o in own):
+            kept[p] = None
+            begun.update(own)
+    return list(kept)
 
 
 class LabelModel:
@@ -126,7 +138,11 @@ class ToxicityModel:
 
     def found(self, text: bytes | None) -> list[int]:
         """Numbers of the patterns in a text."""
-        words, known = text_words(text), self.known
+        return self.among(text_words(text))
+
+    def among(self, words: set[str]) -> list[int]:
+        """Numbers of the patterns in a set of words."""
+        known = self.known
         if len(known) > CACHED_WORDS:
             known.clear()
         for word in words.difference(known):
@@ -140,8 +156,8 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.curve[0] * self.raw(texts) + self.curve[1], -30, 30)))
 
 
-def fit_toxicity(patterns: list[str], texts: list[bytes | None], labels: np.ndarray, steps: int = 150) -> ToxicityModel:
-    """Label the sample by the voters, train the classifier on that, and set its scale by the given labels.
+def fit_toxicity(patterns: list[str], found: list[list[int]], labels: np.ndarray, steps: int = 150) -> ToxicityModel:
+    """Fit on the numbers of the patterns ``found`` in each document of a sample: label the sample by the voters, train the classifier on that, and set its scale by the given labels.
 
     Without patterns (no documents, or one class alone) every score is the share of label 1.
     """
@@ -149,11 +165,11 @@ def fit_toxicity(patterns: list[str], texts: list[bytes | None], labels: np.ndar
     model = ToxicityModel({p: i for i, p in enumerate(patterns)}, np.zeros(len(patterns) + 1), (0.0, float(np.log(share / (1 - share)))))
     if not patterns:
         return model
-    x = np.zeros((len(texts), len(patterns) + 1), np.float32)
+    x = np.zeros((len(found), len(patterns) + 1), np.float32)
     x[:, -1] = 1
-    for row, text in enumerate(texts):
-        x[row, model.found(text)] = 1
-    chance = LabelModel(x[:, : min(MOST_VOTERS, len(patterns))].astype(np.float64), share).chance(x[:, : min(MOST_VOTERS, len(patterns))])
+    for row, own in enumerate(found):
+        x[row, own] = 1
+    chance = LabelModel(x[:, :-1], share).chance(x[:, :-1])
     target = chance.astype(np.float32)
     m, v = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32)
     w = np.zeros(x.shape[1], np.float32)
@@ -162,13 +178,20 @@ def fit_toxicity(patterns: list[str], texts: list[bytes | None], labels: np.ndar
         m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
         w += 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     model.weights = w.astype(float)
-    model.curve = calibrated(model.raw(texts), labels)
+    model.curve = calibrated(x @ model.weights, labels)
     return model
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = MOST_LABELLED) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents; ``labels`` holds (doc_id, label) of those to learn from."""
-    sample = labelled_sample(docs, labels, label, most)
+    sample = stored(sample_words(labelled_sample(docs, labels, label, most)), run_folder(docs.sparkSession, "toxicity"), "words")
     patterns = telling_patterns(sample)
-    rows = labelled_sample(docs, labels, label, most // 2).toArrow()
-    return fit_toxicity(patterns, rows.column("text").to_pylist(), np.array(rows.column("label").to_pylist(), float))
+    model = ToxicityModel({p: i for i, p in enumerate(patterns)}, np.zeros(0), (0.0, 0.0))
+
+    def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([model.among(set(w.as_py())) for w in batch.column("words")], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("n"), found], names=["label", "n", "found"])
+
+    rows = sample.mapInArrow(voted, "label int, n long, found array<int>").orderBy("n", "found").limit(most // 2).toArrow()
+    return fit_toxicity(patterns, rows.column("found").to_pylist(), rows.column("label").to_numpy().astype(float))

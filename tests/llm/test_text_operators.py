@@ -246,6 +246,37 @@ def test_held_out_accuracy(spark, job, label, least):
     assert scores.select(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_marginals_equal_enumeration():
+    """Every labelling of short made-up chains, weighed and summed."""
+    rng = np.random.default_rng(8)
+    for counts in ([1, 4, 7, 2], [3] * 20 + [9]):
+        starts, change = np.cumsum([0, *counts]), rng.normal(size=(2, 2))
+        score = 2 * rng.normal(size=starts[-1])
+        want = []
+        for i, j in itertools.pairwise(starts):
+            paths = np.array(list(itertools.product((0, 1), repeat=int(j - i))))
+            weight = np.exp(paths @ score[i:j] + change[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+            want += (weight @ paths / weight.sum()).tolist()
+        assert np.allclose(line_quality.chance_of_good(score, change, starts), want)
+        assert np.allclose(line_quality.chain_marginals(score, change, starts)[0], want)
+
+
+def test_long_texts_score_like_their_features(monkeypatch):
+    """A text scored piece by piece equals the plain product of expanded features and weights."""
+    rng, line = random.Random(9), lambda: " ".join(rng.choices(["alpha", "B2", "..", "ccc", "é"], k=rng.randint(0, 6)))
+    texts = ["\n".join(line() for _ in range(n)).encode() for n in (1, 2, 400, 30)]
+    lines = line_quality.line_features(texts)
+    features = line_quality.with_neighbours(lines)
+    knots = np.quantile(features, np.linspace(0.02, 0.98, line_quality.KNOTS), axis=0).T.astype(np.float32)
+    model = line_quality.QualityModel(knots, np.random.default_rng(9).normal(size=1 + knots.size) / 9, np.array([[0.5, -0.5], [-0.2, 0.4]]))
+    good = line_quality.chain_marginals(model.expand(features) @ model.weights, model.change, lines.starts)[0]
+    weight = lines.length + 1.0
+    want = [(good[i:j] @ weight[i:j]) / weight[i:j].sum() for i, j in itertools.pairwise(lines.starts)]
+    assert np.allclose(model.score(texts), want)
+    monkeypatch.setattr(line_quality, "PIECE_BYTES", 50)
+    assert np.allclose([model.score([t])[0] for t in texts], want)
+
+
 def test_classifiers_take_odd_rows(spark):
     labels = spark.createDataFrame([(4, 1, 0), (8, 0, 1), (2, None, None)], "doc_id long, quality int, toxic int")
     for fit in (line_quality.quality_model, weak_toxicity.toxicity_model):
