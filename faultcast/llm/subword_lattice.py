@@ -8,9 +8,10 @@ spellings, so frequent words are cheap and new ones are judged by how they are b
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from itertools import repeat
+from math import exp, inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 
 from faultcast.llm.texts import as_bytes, run_folder, slices, stored, words
 
-LONGEST_PIECE = 12
 DISCOUNT = 0.75
 ROUNDS = 2
+#: Words kept at hand by every task: so many at most, none over so many bytes.
 FREQUENT_WORDS = 200_000
-WORDS_AT_ONCE = 20_000
+FREQUENT_BYTES = 64
+#: Words over so many bytes are spelled on their own, a stretch at a time.
+LONG_WORD = 512
+STRETCH = 1 << 14
 BASE = np.uint64(1_000_003)
 
 
@@ -35,7 +39,7 @@ def vocabulary(path: str) -> list[bytes]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     named = (model.id_to_piece(i).replace("▁", " ") for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
     pieces = (p.encode().lower() for p in named)
-    plain = [p for p in pieces if len(p) <= LONGEST_PIECE and b" " not in p[1:]]
+    plain = [p for p in pieces if b" " not in p[1:]]
     return list(dict.fromkeys([*plain, b" ", *(bytes([b]) for b in range(256) if b not in b" \t\n\x0b\x0c\r")]))
 
 
@@ -48,8 +52,9 @@ class Lattice:
         self.pieces, self.end = pieces, end
         self.log_p = rank - np.log(np.exp(rank).sum()) if log_p is None else log_p
         lengths = np.array([len(p) for p in pieces])
+        self.longest = int(lengths.max())
         self.tables = []
-        for n in range(1, LONGEST_PIECE + 1):
+        for n in range(1, self.longest + 1):
             ids = np.flatnonzero(lengths == n)
             hashes = np.array([self._hash(pieces[i]) for i in ids], np.uint64)
             order = np.argsort(hashes)
@@ -64,20 +69,82 @@ class Lattice:
 
     def arcs(self, text: np.ndarray) -> np.ndarray:
         """Number of the piece that starts at each byte and has each length, or -1."""
-        found = np.full((len(text), LONGEST_PIECE), -1, np.int32)
-        value = np.zeros(len(text), np.uint64)
+        found = np.full((len(text), self.longest), -1, np.int32)
+        at, value = np.arange(len(text)), np.zeros(len(text), np.uint64)
         for n, (hashes, ids) in enumerate(self.tables):
-            fits = len(text) - n
-            if fits <= 0:
-                break
-            value = value[:fits] * BASE + text[n:] + np.uint64(1)
+            if n:  # a piece ends with its word
+                inside = np.append(text, np.uint64(32))[at + n] != 32
+                at, value = at[inside], value[inside]
+            value = value * BASE + text[at + n] + np.uint64(1)
             if len(hashes):
-                at = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
-                found[:fits, n] = np.where(hashes[at] == value, ids[at], -1)
+                near = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
+                hit = hashes[near] == value
+                found[at[hit], n] = ids[near[hit]]
         return found
 
+    def _stretch(self, text: bytes, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(at, k, piece) of the pieces that start within ``STRETCH`` bytes from ``start``, by where they start; ``k`` is one less than their length."""
+        arcs = self.arcs(np.frombuffer(text[start : start + STRETCH + self.longest], np.uint8).astype(np.uint64))[:STRETCH]
+        at, k = np.nonzero(arcs >= 0)
+        return at, k, arcs[at, k]
+
+    def _spell_long(self, word: bytes, expected: bool) -> tuple[float, np.ndarray | None]:
+        """``spell`` for one word of any length: a few numbers a byte, and plain arithmetic for one byte after the other.
+
+        Chances are kept relative to ``scale``, which moves before they become too small for a float.
+        """
+        text = b" " + word
+        starts = range(0, len(text), STRETCH)
+        backward, scale = np.zeros(len(text) + 1), 0.0
+        ahead = deque([1.0] + [0.0] * (self.longest - 1), self.longest)
+        for start in reversed(starts):
+            at, k, piece = self._stretch(text, start)
+            size = min(STRETCH, len(text) - start)
+            bounds, k, p = np.searchsorted(at, np.arange(size + 1)).tolist(), k.tolist(), np.exp(self.log_p[piece]).tolist()
+            for t in range(size - 1, -1, -1):
+                value = sum([p[j] * ahead[k[j]] for j in range(bounds[t], bounds[t + 1])])
+                if 0 < value < 1e-200:
+                    ahead, scale, value = deque([a / value for a in ahead], self.longest), scale + log(value), 1.0
+                ahead.appendleft(value)
+                backward[start + t] = log(value) + scale if value else -inf
+        total = backward[0]
+        if not expected:
+            return total + self.end, None
+        counts, scale = np.zeros(len(self.pieces)), 0.0
+        due = deque([1.0] + [0.0] * self.longest)
+        for start in starts:
+            at, k, piece = self._stretch(text, start)
+            size = min(STRETCH, len(text) - start)
+            forward = np.full(size, -inf)
+            bounds, steps, p = np.searchsorted(at, np.arange(size + 1)).tolist(), k.tolist(), np.exp(self.log_p[piece]).tolist()
+            for t in range(size):
+                value = due.popleft()
+                if 0 < value < 1e-200:
+                    due, scale, value = deque([d / value for d in due]), scale + log(value), 1.0
+                if value:
+                    forward[t] = log(value) + scale
+                due.append(0.0)
+                for j in range(bounds[t], bounds[t + 1]):
+                    due[steps[j]] += value * p[j]
+            counts += np.bincount(piece, np.exp(forward[at] + self.log_p[piece] + backward[start + at + k + 1] - total), len(self.pieces))
+        return total + self.end, counts
+
     def spell(self, batch: list[bytes], expected: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log probability of each word and, if asked for, how often each piece is expected in them all."""
+        long = np.array([len(w) > LONG_WORD for w in batch], bool)
+        if not long.any():
+            return self._spell_short(batch, expected)
+        out, counts = np.empty(len(batch)), np.zeros(len(self.pieces))
+        for i in np.flatnonzero(long):
+            out[i], own = self._spell_long(batch[i], expected)
+            counts += own if expected else 0
+        if not long.all():
+            out[~long], own = self._spell_short([w for w, l in zip(batch, long) if not l], expected)
+            counts += own if expected else 0
+        return out, counts if expected else None
+
+    def _spell_short(self, batch: list[bytes], expected: bool) -> tuple[np.ndarray, np.ndarray | None]:
+        """``spell`` for words that advance together, a byte at a time."""
         size = np.array([len(w) + 1 for w in batch])
         order = np.argsort(-size, kind="stable")
         size = size[order]
@@ -90,7 +157,7 @@ class Lattice:
         forward = np.full(len(text) + len(size), -np.inf)
         forward[node] = 0
         for step, n in enumerate(running, 1):
-            forward[node[:n] + step] = self._sum([forward[node[:n] + step - k] + weight[first[:n] + step - k, k - 1] for k in range(1, min(step, LONGEST_PIECE) + 1)])
+            forward[node[:n] + step] = self._sum([forward[node[:n] + step - k] + weight[first[:n] + step - k, k - 1] for k in range(1, min(step, self.longest) + 1)])
         total = forward[node + size]
         out = np.empty(len(size))
         out[order] = total + self.end
@@ -100,7 +167,7 @@ class Lattice:
         backward[node + size] = 0
         for step, n in enumerate(running, 1):
             at = size[:n] - step
-            backward[node[:n] + at] = self._sum([weight[first[:n] + at, k - 1] + backward[node[:n] + at + k] for k in range(1, min(step, LONGEST_PIECE) + 1)])
+            backward[node[:n] + at] = self._sum([weight[first[:n] + at, k - 1] + backward[node[:n] + at + k] for k in range(1, min(step, self.longest) + 1)])
         word = np.repeat(np.arange(len(size)), size)
         at, k = np.nonzero(arcs >= 0)
         inside = at + k < (first + size)[word[at]]
@@ -190,7 +257,7 @@ def text_probabilities(docs: DataFrame, learned: Column, vocabulary_file: str, t
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.log10(seen + 1.0) - floor), pa.array(score)], names=[*part.schema.names, "base", "score"])
 
     scored = stored(counts.mapInArrow(weighed, "word binary, seen long, found long, base double, score double"), folder, "words")
-    top = scored.orderBy(F.desc("found"), "word").limit(FREQUENT_WORDS).toArrow()
+    top = scored.where(F.length("word") <= FREQUENT_BYTES).orderBy(F.desc("found"), "word").limit(FREQUENT_WORDS).toArrow()
     frequent = [top.column("word").to_pylist(), *(top.column(c).to_numpy() for c in ("seen", "base", "score"))]
     end = (int(ends > 0), float(np.log10(ends + 1.0) - floor), float(own(np.array([ends]), np.array([-np.inf]))[0]) if ends else 0.0)
 

@@ -186,6 +186,19 @@ def test_spellings_are_summed():
     assert np.allclose(np.exp(lattice.spell(words)[0]), [brute(b" " + w) for w in words])
 
 
+def test_long_words_are_spelled_like_short_ones(monkeypatch):
+    lattice = subword_lattice.Lattice(subword_lattice.vocabulary(tokens.tokenizer_file("piece_bpe_32k.model")))
+    rng = random.Random(10)
+    # made up: real words, runs of letters and of bytes that no piece joins
+    batch = [b"internationalization", b"a", "日本語".encode() * 40, *("".join(rng.choices("etaoin", k=n)).encode() for n in (3, 90, 400))]
+    want, counts = lattice.spell(batch, expected=True)
+    monkeypatch.setattr(subword_lattice, "LONG_WORD", 2)
+    monkeypatch.setattr(subword_lattice, "STRETCH", 37)
+    got, own = lattice.spell(batch, expected=True)
+    assert np.allclose(got, want) and np.allclose(own, counts) and np.allclose(lattice.spell(batch)[0], want)
+    assert lattice.longest == max(map(len, lattice.pieces)) > 12
+
+
 def test_text_probabilities_of_odd_rows(spark):
     path = tokens.tokenizer_file("piece_bpe_32k.model")
     rows = subword_lattice.text_probabilities(odd(spark), F.col("doc_id") != 8, path).collect()
