@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from faultcast.jobs import features
+from faultcast.plans import boundary
 from faultcast.plans.boundary import ROW_ID, drop_tomek_links, in_blocks, meeting_blocks, tomek_links
 from faultcast.session import run_dir
 from tests.conftest import data_dir
@@ -65,6 +66,23 @@ def test_far_blocks_never_meet(spark):
     assert blocks >= 15 and pairs < blocks * (blocks - 1) / 3
 
 
+def test_blocks_are_read_once_however_many_rows_ask(spark, monkeypatch):
+    """Points without any groups: nearly every block may hold the nearest row of some row in every other block."""
+    points = np.random.default_rng(6).normal(size=(1_000, 8))
+    df = spark.createDataFrame([(i, int(i % 10 == 0), *p.tolist()) for i, p in enumerate(points)],
+                               "serial_number int, label int, " + ", ".join(f"x{i} double" for i in range(8)))
+    read, search = spark.sparkContext.accumulator(0), boundary._nearest_in_block
+
+    def counted(targets, rows):
+        read.add(len(rows))
+        return search(targets, rows)
+
+    monkeypatch.setattr(boundary, "_nearest_in_block", counted)
+    assert tomek_links(spark, df, [f"x{i}" for i in range(8)], ["serial_number"], 50).count() > 0
+    # failing rows look in their own block, then in the others; their nearest healthy rows look back once
+    assert 1_000 < read.value <= 3_000
+
+
 def test_no_links_without_both_classes(spark):
     rows = spark.createDataFrame([(i, 0, float(i)) for i in range(9)], "serial_number int, label int, a double")
     for df in (rows, rows.withColumn("label", F.lit(1)), rows.limit(0), rows.limit(1).withColumn("label", F.lit(1))):
