@@ -11,7 +11,7 @@ from faultcast.jobs.trials import month_features
 from faultcast.operators.faults import faults_known_before, first_fault_per_entity
 from faultcast.operators.features import positive_count
 from faultcast.plans.calibration import calibration_report, fit_calibrated
-from faultcast.plans.ensemble import MemberSpec, classifier_for, first_trees, load_members, margin_of, margin_only, running_margins
+from faultcast.plans.ensemble import MemberSpec, classifier_for, first_trees, gathered, load_members, margin_of, margin_only, running_margins
 from faultcast.plans.preparation import label_months
 from faultcast.plans.trials import Trial, _vectors, auc_of_prefixes, run_trials, stopping_point
 from faultcast.spec import DISK, PanelSpec
@@ -68,6 +68,14 @@ def test_stopping_point():
     assert stopping_point([0.5], 10) == 1 and stopping_point([None, None], 10) == 2
 
 
+def test_partitions_follow_the_cores_not_the_rows(spark):
+    frame = spark.range(0, 1_000, 1, 700)
+    cores = spark.sparkContext.defaultParallelism
+    parts = {n: gathered(frame, n).rdd.getNumPartitions() for n in (0, 120_000, 5_000_000, 30_000_000)}
+    assert parts == {0: 1, 120_000: 2, 5_000_000: max(5, cores), 30_000_000: max(30, cores)}
+    assert gathered(frame, 5_000_000, 2 * cores).rdd.getNumPartitions() == 5
+
+
 def test_trials(spark):
     train, test = features(spark, 1), features(spark, 2)
     trials = [Trial("plain"), Trial("sampled", row_share=0.8, input_share=0.8), Trial("weighted", balanced=True), Trial("serial", serial_buckets=32),
