@@ -16,6 +16,7 @@ from faultcast.plans.ensemble import (
     classifier_for,
     fit_calibration,
     fit_categories,
+    gathered,
     margin_of,
     margin_only,
     model_vector,
@@ -32,8 +33,9 @@ def fit_calibrated(spark: SparkSession, training: DataFrame, later: DataFrame, s
     None if either side has rows of one class only.  The curve never falls, so calibrating reverses no two rows.
     """
     categories = fit_categories(training, spec.category_col)
-    frames = [df.select(model_vector(categories, spec), F.col("label").cast("double").alias("label_d")).persist() for df in (training, later)]
-    sizes = [f.agg(F.count(F.lit(1)), F.count_if(F.col("label_d") == 1)).first() for f in frames]
+    sizes = [df.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first() for df in (training, later)]
+    frames = [gathered(df.select(model_vector(categories, spec), F.col("label").cast("double").alias("label_d")), n).persist()
+              for df, (n, _) in zip((training, later), sizes)]
     member = None
     if all(0 < positives < n for n, positives in sizes):
         model = classifier_for(settings, seed, len(categories)).fit(frames[0])
