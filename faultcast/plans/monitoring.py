@@ -43,11 +43,10 @@ def feature_signal(features: DataFrame, names: list[str], by: str = "window_id",
     Values are compared after rounding to 9 decimals; nulls are left out.
     """
     cells = long_values(features, [by, label], {c: F.round(F.col(c).cast("double"), 9) for c in names}, "feature")
-    counts = cells.groupBy(by, "feature", "value").agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
     known = F.col("value").isNotNull()
-    rows = counts.groupBy(by, "feature").agg(F.coalesce(F.sum(F.when(known, F.col("pos") + F.col("neg"))), F.lit(0)).alias("n_values"),
-                                             F.coalesce(F.sum(F.when(known, F.col("pos"))), F.lit(0)).alias("n_positive"))
-    return rows.join(auc_by_group(counts.where(known), [by, "feature"]), [by, "feature"], "left")
+    counts = cells.groupBy(by, "feature", "value").agg(
+        F.count_if(known & (F.col(label) == 1)).alias("pos"), F.count_if(known & (F.col(label) == 0)).alias("neg"))
+    return auc_by_group(counts, [by, "feature"]).select(by, "feature", (F.col("pos") + F.col("neg")).alias("n_values"), F.col("pos").alias("n_positive"), "auc")
 
 
 def present_values(spec: PanelSpec = DISK) -> dict[str, Column]:

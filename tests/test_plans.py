@@ -1,6 +1,10 @@
-"""Plan shape: trends use one window pass, filters reach the scan, nothing runs in a Python worker."""
+"""Plan shape: trends use one window pass, filters reach the scan, values are listed once, nothing runs in a Python worker."""
 
-from faultcast.jobs import features, preparation
+import re
+
+import pytest
+
+from faultcast.jobs import features, monitoring, preparation
 from tests.conftest import data_dir
 
 
@@ -32,3 +36,19 @@ def test_monthly_scans_push_a_range_of_day_text(spark):
     for job in (preparation.scan_months, features.build_training_features):
         pushed = [part[:300] for part in plan_text(job(spark, data_dir("sf0.001"))).split("PushedFilters")[1:]]
         assert any("GreaterThanOrEqual(dt,202104" in p or "GreaterThanOrEqual(dt,202105" in p for p in pushed), pushed
+
+
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans that show before the run which shuffles are used twice."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+@pytest.mark.parametrize("job", [monitoring.screen_features])
+def test_values_are_listed_once_and_no_task_gets_a_whole_metric(spark, fixed_plans, job):
+    plan = plan_text(job(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"Generate explode\(array\((?:named_)?struct", plan)) == 1
+    assert "SortMergeJoin [_group" not in plan
