@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.columns import log1p_or_null
-from faultcast.plans.evaluation import auc_by_group, with_running_counts
+from faultcast.plans.evaluation import auc_by_group, in_ranges_before, in_value_ranges, with_running_counts
 from faultcast.spec import DISK, PanelSpec
 
 
@@ -66,19 +66,22 @@ def warning_horizon(readings: DataFrame, first_faults: DataFrame, any_fault: Dat
     # -1 marks healthy readings; those too far from the fault, or after it, count on neither side
     ahead = F.when(F.col("_recorded").isNull(), -1).when(F.datediff("fault_time", spec.day).between(0, most), F.datediff("fault_time", spec.day))
     cells = long_values(known.withColumn("days_before", ahead), [*spec.key[:2], "days_before"], present_values(spec), "metric")
-    counts = cells.where("value IS NOT NULL AND days_before IS NOT NULL").groupBy(*group, "value", "days_before").agg(F.count(F.lit(1)).alias("n"))
-    healthy = F.sum(F.when(F.col("days_before") == -1, F.col("n")).otherwise(0))
-    running = with_running_counts(counts.groupBy(*group, "value").agg(healthy.alias("healthy")), group, ["healthy"])
-    failing = counts.where("days_before >= 0").toDF(*counts.columns)
-    won = failing.join(running, [*group, "value"]).groupBy(*group, "days_before").agg(
-        F.sum("n").alias("n_failing"), F.sum(F.col("n") * (F.col("healthy_upto") - F.col("healthy") / 2)).alias("_won"))
-    sizes = counts.where("days_before = -1").groupBy(*group).agg(F.sum("n").alias("n_healthy"))
-    wanted = readings.select(*spec.key[:2]).distinct().select(
-        *spec.key[:2], F.explode(F.array(*map(F.lit, spec.metrics))).alias("metric")).select("*", F.explode(F.sequence(F.lit(0), F.lit(most))).alias("days_before"))
-    none = F.lit(0).cast("long")
-    out = wanted.join(sizes, group, "left").join(won, [*group, "days_before"], "left")
-    return out.select(*group, "days_before", F.coalesce("n_failing", none).alias("n_failing"), F.coalesce("n_healthy", none).alias("n_healthy"),
-                      F.try_divide("_won", F.col("n_failing").cast("double") * F.col("n_healthy")).alias("auc"))
+    # what counts on neither side keeps its model and metric in the report, as one row without a value
+    counted = F.col("value").isNotNull() & F.col("days_before").isNotNull()
+    cells = cells.select(*group, *[F.when(counted, F.col(c)).alias(c) for c in ("value", "days_before")])
+    counts = cells.groupBy(*group, "value", "days_before").agg(F.count("value").alias("n"))
+    counts = counts.withColumn("healthy", F.when(F.col("days_before") == -1, F.col("n")).otherwise(0))
+    won = F.sum(F.col("n") * (F.col("healthy_upto") - F.col("healthy_at") / 2))
+    parts = in_value_ranges(counts, group, ["healthy"]).groupBy("_group", "_range", "days_before").agg(
+        F.sum("n").alias("n"), F.sum("healthy").alias("healthy"), won.alias("won"), F.max("healthy_all").alias("n_healthy"))
+    days = parts.withColumn("before", in_ranges_before("healthy")).groupBy("_group", "days_before").agg(
+        F.sum("n").alias("n"), F.sum(F.col("won") + F.col("n") * F.col("before")).alias("won"), F.max("n_healthy").alias("n_healthy"))
+    failing = F.when(F.col("days_before") >= 0, F.struct("days_before", F.struct("n", "won")))
+    found = days.groupBy("_group").agg(F.max("n_healthy").alias("n_healthy"), F.map_from_entries(F.collect_list(failing)).alias("_by_day"))
+    out = found.select("_group.*", "n_healthy", "_by_day", F.explode(F.sequence(F.lit(0), F.lit(most))).alias("days_before"))
+    out = out.withColumn("_day", F.try_element_at("_by_day", "days_before"))
+    return out.select(*group, "days_before", F.coalesce("_day.n", F.lit(0).cast("long")).alias("n_failing"), "n_healthy",
+                      F.try_divide("_day.won", F.col("_day.n").cast("double") * F.col("n_healthy")).alias("auc"))
 
 
 def feature_skew(hindsight: DataFrame, scored: DataFrame, names: Sequence[str], spec: PanelSpec = DISK) -> DataFrame:
