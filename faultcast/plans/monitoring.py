@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultcast.functions.columns import log1p_or_null
-from faultcast.plans.evaluation import auc_by_group, in_ranges_before, in_value_ranges, with_running_counts
+from faultcast.plans.evaluation import auc_by_group, in_ranges_before, in_value_ranges
 from faultcast.spec import DISK, PanelSpec
 
 
@@ -27,14 +27,19 @@ def metric_drift(readings: DataFrame, in_training: Column, spec: PanelSpec = DIS
     """
     group = [*spec.key[:2], "metric"]
     cells = long_values(readings.withColumn("_training", in_training), [*spec.key[:2], "_training"], present_values(spec), "metric")
-    counts = cells.groupBy(*group, "value").agg(F.count_if("_training").alias("train"), F.count_if(~F.col("_training")).alias("score"))
-    missing = lambda c: F.try_divide(F.sum(F.when(F.col("value").isNull(), F.col(c)).otherwise(0)), F.sum(c))
-    rows = counts.groupBy(F.struct(*group).alias("_of")).agg(
-        F.sum("train").alias("train_rows"), F.sum("score").alias("score_rows"), missing("train").alias("train_missing"), missing("score").alias("score_missing"))
-    running = with_running_counts(counts.where("value IS NOT NULL"), group, ["train", "score"])
-    gap = F.abs(F.try_divide("train_upto", "train_all") - F.try_divide("score_upto", "score_all"))
-    distance = running.groupBy(F.struct(*group).alias("_of")).agg(F.max(gap).alias("distance"))
-    return rows.join(distance, "_of", "left").select("_of.*", "train_rows", "score_rows", "train_missing", "score_missing", "distance")
+    counts = cells.groupBy(*group, "value").agg(F.count_if("_training").alias("train_rows"), F.count_if(~F.col("_training")).alias("score_rows"))
+    counts = counts.withColumns({c: F.when(F.col("value").isNotNull(), F.col(f"{c}_rows")).otherwise(0) for c in ("train", "score")})
+    # the gap between the two shares, times both totals: whole numbers, so equal distributions are exactly 0 apart
+    gap = lambda train, score: F.col(train) * F.col("score_all") - F.col(score) * F.col("train_all")
+    sums, totals = ["train", "score"], ["train_all", "score_all", "train_rows_all", "score_rows_all"]
+    parts = in_value_ranges(counts, group, [*sums, "train_rows", "score_rows"]).groupBy("_group", "_range", *totals).agg(
+        F.min(gap("train_upto", "score_upto")).alias("low"), F.max(gap("train_upto", "score_upto")).alias("high"), *[F.sum(c).alias(c) for c in sums])
+    parts = parts.withColumns({f"{c}_before": in_ranges_before(c) for c in sums}).withColumn("before", gap("train_before", "score_before"))
+    widest = F.max(F.greatest(F.abs(F.col("before") + F.col("low")), F.abs(F.col("before") + F.col("high"))))
+    return parts.groupBy("_group", *totals).agg(widest.alias("widest")).select(
+        "_group.*", *[F.col(f"{c}_rows_all").alias(f"{c}_rows") for c in sums],
+        *[F.try_divide(F.col(f"{c}_rows_all") - F.col(f"{c}_all"), f"{c}_rows_all").alias(f"{c}_missing") for c in sums],
+        F.try_divide("widest", F.col("train_all").cast("double") * F.col("score_all")).alias("distance"))
 
 
 def feature_signal(features: DataFrame, names: list[str], by: str = "window_id", label: str = "label") -> DataFrame:

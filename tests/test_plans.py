@@ -47,7 +47,7 @@ def fixed_plans(spark):
     spark.conf.set("spark.sql.adaptive.enabled", before)
 
 
-@pytest.mark.parametrize("job", [monitoring.screen_features, monitoring.warning_horizon])
+@pytest.mark.parametrize("job", [monitoring.screen_features, monitoring.warning_horizon, monitoring.metric_drift])
 def test_values_are_listed_once_and_no_task_gets_a_whole_metric(spark, fixed_plans, job):
     plan = plan_text(job(spark, data_dir("sf0.001")))
     assert len(re.findall(r"Generate explode\(array\((?:named_)?struct", plan)) == 1
