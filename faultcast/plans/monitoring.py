@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from faultcast.functions.columns import log1p_or_null
 from faultcast.plans.evaluation import auc_by_group, in_ranges_before, in_value_ranges
+from faultcast.plans.scoring import spread
 from faultcast.spec import DISK, PanelSpec
 
 
@@ -97,7 +98,8 @@ def feature_skew(hindsight: DataFrame, scored: DataFrame, names: Sequence[str],
     """
     key = [*spec.key, spec.day]
     then = scored.select(*key, F.lit(True).alias("_scored"), *[F.col(c).alias(f"_{c}") for c in names])
-    both = hindsight.select(*key, *names).join(then, key, "left")
+    # the join sorts rows with all features from both sides
+    both = spread(hindsight.select(*key, *names), 4, key).join(spread(then, 4, key), key, "left")
     was = F.col("_scored").isNotNull()
 
     def compared(c: str) -> Column:

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from faultcast.jobs import features, monitoring, preparation
+from faultcast.jobs import common, features, monitoring, preparation
+from faultcast.plans.scoring import batch_rows
+from faultcast.spec import DISK, SCHEDULE
 from tests.conftest import data_dir
 
 
@@ -52,3 +54,9 @@ def test_values_are_listed_once_and_no_task_gets_a_whole_metric(spark, fixed_pla
     plan = plan_text(job(spark, data_dir("sf0.001")))
     assert len(re.findall(r"Generate explode\(array\((?:named_)?struct", plan)) == 1
     assert "SortMergeJoin [_group" not in plan
+
+
+def test_batches_have_partitions_for_their_copies(spark):
+    rows = batch_rows(common.valid(spark, data_dir("sf0.001")), SCHEDULE.score_start, SCHEDULE.score_end, SCHEDULE.lookback_days)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f", {usual * (max(DISK.lags) + 1)}), REPARTITION_BY_NUM" in plan_text(rows)
